@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from leaselens.config import SENTINEL, as_of_text
 
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
-
-# English month abbreviations, in calendar order, as the firewall writes them.
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
-          "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# one decimal octet 0-255 written with 1 to 3 digits
+_OCTET = r"([01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
 # weekday, month, day, HH:MM:SS, four-digit year, after white space is collapsed
-_LEASE_TIME = (
-    r"^\S+ ([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([0-9]{4})$"
-)
+_LEASE_TIME = r"^\S+ [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-5][0-9] [0-9]{4}$"
+
+_WS = " \t\n\r\u000b\u000c"
 
 
 def _col(c) -> Column:
@@ -50,7 +48,7 @@ def fold(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove surrounding white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WS))
 
 
 def valid_ip_text(c) -> Column:
@@ -58,23 +56,17 @@ def valid_ip_text(c) -> Column:
 
     NULL input gives false, never NULL, so the result can drive ``when``.
     """
-    t = strip_ws(c)
-    ok = t.rlike(_IPV4)
-    octets_ok = F.lit(True)
-    for i in range(1, 5):
-        octets_ok = octets_ok & (
-            F.regexp_extract(t, _IPV4, i).cast("int") <= F.lit(255)
-        )
-    return F.coalesce(ok & F.when(ok, octets_ok).otherwise(F.lit(False)), F.lit(False))
+    return F.coalesce(strip_ws(c).rlike(_IPV4), F.lit(False))
 
 
 def ip_from_text(c) -> Column:
     """Unsigned IPv4 number of dotted text, NULL when the text is not valid."""
     t = strip_ws(c)
+    parts = F.split(t, r"\.")
     num = F.lit(0).cast("long")
-    for i, weight in zip(range(1, 5), (16777216, 65536, 256, 1)):
-        num = num + F.regexp_extract(t, _IPV4, i).cast("long") * F.lit(weight)
-    return F.when(valid_ip_text(c), num)
+    for i, weight in enumerate((16777216, 65536, 256, 1)):
+        num = num + F.get(parts, i).cast("long") * F.lit(weight)
+    return F.when(F.coalesce(t.rlike(_IPV4), F.lit(False)), num)
 
 
 def ip_text(c) -> Column:
@@ -99,18 +91,12 @@ def lease_time_from_text(c) -> Column:
     empty text) gives NULL; callers decide what NULL input means.
     """
     t = F.regexp_replace(strip_ws(c), r"\s+", " ")
-    m = t.rlike(_LEASE_TIME)
-    mon_txt = F.initcap(F.regexp_extract(t, _LEASE_TIME, 1))
-    month = F.array_position(F.array(*[F.lit(x) for x in MONTHS]), mon_txt)
-    day = F.regexp_extract(t, _LEASE_TIME, 2).cast("int")
-    hh = F.regexp_extract(t, _LEASE_TIME, 3).cast("int")
-    mi = F.regexp_extract(t, _LEASE_TIME, 4).cast("int")
-    ss = F.regexp_extract(t, _LEASE_TIME, 5).cast("int")
-    yy = F.regexp_extract(t, _LEASE_TIME, 6).cast("int")
-    # try_to_timestamp rejects impossible dates (Feb 30) instead of throwing.
-    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", yy, month, day, hh, mi, ss)
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(m & (month > 0), parsed.cast("timestamp_ntz"))
+    # The text after the weekday ("Mar 4 09:00:00 2024") is read with a
+    # datetime pattern; try_to_timestamp gives NULL for impossible dates.  The
+    # instant is read and converted back in the session time zone, so the
+    # wall-clock value is kept (sessions run in UTC, the firewall's zone).
+    stamp = F.try_to_timestamp(F.substring_index(t, " ", -4), F.lit("MMM d HH:mm:ss yyyy"))
+    return F.when(t.rlike(_LEASE_TIME), stamp.cast("timestamp_ntz"))
 
 
 def name_of(display_name="display_name", hostname="hostname") -> Column:

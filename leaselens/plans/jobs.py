@@ -10,15 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.config import DEFAULT_AS_OF
-from leaselens.operators import mappings
-from leaselens.sources.tables import read_table
+from leaselens.config import DEFAULT_AS_OF, new_output_dir
+from leaselens.operators import ingest, mappings
+from leaselens.sources.tables import read_table, table_path, write_table
 
 
 def _t(spark, tables_dir, name):
     return read_table(spark, tables_dir, name)
 
 
+def _snapshot(spark: SparkSession, job: str, tables: dict) -> dict:
+    """Write each table as a new snapshot and return DataFrames that read them.
+
+    Reading the written snapshot back cuts the lineage: later steps and the
+    caller see exactly what was persisted, even if executors are lost.
+    """
+    out = new_output_dir(spark, job)
+    result = {}
+    for name, df in tables.items():
+        path = write_table(df, table_path(out, name))
+        result[name] = spark.read.schema(df.schema).parquet(path)
+    return result
+
+
 # ---------------------------------------------------------------- mappings
 
 def newest_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +73,39 @@ def ip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names that several named devices would export."""
     return mappings.duplicate_names(_t(spark, tables_dir, "devices"))
+
+
+# ---------------------------------------------------------------- ingest
+
+def _leases(spark, tables_dir):
+    return ingest.normalize_leases(_t(spark, tables_dir, "lease_log"))
+
+
+def normalize_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed leases from the raw lease log (rejects set aside)."""
+    return _leases(spark, tables_dir)[0]
+
+
+def lease_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lease entries that cannot be typed, with the reason."""
+    return _leases(spark, tables_dir)[1]
+
+
+def newest_lease_per_mac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lease per MAC: the newest, the first seen on a tie."""
+    return ingest.newest_lease_per_mac(_leases(spark, tables_dir)[0])
+
+
+def merge_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices after the newest lease per MAC is merged in, as a new snapshot."""
+    newest = ingest.newest_lease_per_mac(_leases(spark, tables_dir)[0])
+    merged = ingest.merge_leases(
+        _t(spark, tables_dir, "devices"), newest, _t(spark, tables_dir, "group_members")
+    )
+    return _snapshot(spark, "merge_leases", {"devices": merged})["devices"]
+
+
+def merge_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the merge does to each MAC: inserted, updated or unchanged."""
+    newest = ingest.newest_lease_per_mac(_leases(spark, tables_dir)[0])
+    return ingest.merge_outcomes(_t(spark, tables_dir, "devices"), newest)
