@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
-from leaselens.operators import ingest, mappings
+from leaselens.operators import groups, ingest, mappings, reports, status, vendors
+from leaselens.sources import responses
 from leaselens.sources.tables import read_table, table_path, write_table
 
 
@@ -109,3 +110,120 @@ def merge_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the merge does to each MAC: inserted, updated or unchanged."""
     newest = ingest.newest_lease_per_mac(_leases(spark, tables_dir)[0])
     return ingest.merge_outcomes(_t(spark, tables_dir, "devices"), newest)
+
+
+# ---------------------------------------------------------------- vendors
+
+def pending_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected devices whose vendor was never looked up."""
+    return vendors.pending_vendors(_t(spark, tables_dir, "devices"))
+
+
+def enrich_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices with missing vendors filled by longest MAC prefix."""
+    return vendors.enrich_vendors(_t(spark, tables_dir, "devices"),
+                                  _t(spark, tables_dir, "oui_registry"))
+
+
+def vendor_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected devices per vendor after enrichment, with the fresh ones."""
+    return vendors.vendor_mix(enrich_vendors(spark, tables_dir), DEFAULT_AS_OF)
+
+
+# ---------------------------------------------------------------- reports
+
+def static_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-entered devices with dotted addresses."""
+    return reports.static_devices(_t(spark, tables_dir, "devices"))
+
+
+def dhcp_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected devices with dotted addresses."""
+    return reports.dhcp_devices(_t(spark, tables_dir, "devices"))
+
+
+def list_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device groups without placeholders."""
+    return reports.list_groups(_t(spark, tables_dir, "device_groups"))
+
+
+def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored firewall status rows."""
+    return reports.status_report(_t(spark, tables_dir, "firewall_status"))
+
+
+def lookup_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices targeted by device form submissions."""
+    return reports.lookup_devices(_t(spark, tables_dir, "devices"),
+                                  _t(spark, tables_dir, "device_changes"))
+
+
+def lookup_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups targeted by group form submissions."""
+    return reports.lookup_groups(_t(spark, tables_dir, "device_groups"),
+                                 _t(spark, tables_dir, "group_changes"))
+
+
+def lookup_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships targeted by remove submissions."""
+    return reports.lookup_memberships(_t(spark, tables_dir, "group_members"),
+                                      _t(spark, tables_dir, "devices"),
+                                      _t(spark, tables_dir, "member_changes"))
+
+
+# ---------------------------------------------------------------- groups
+
+def _gmd(spark, tables_dir):
+    return (_t(spark, tables_dir, "device_groups"), _t(spark, tables_dir, "group_members"),
+            _t(spark, tables_dir, "devices"))
+
+
+def group_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every group with name and IP."""
+    return groups.group_member_list(_t(spark, tables_dir, "group_members"),
+                                    _t(spark, tables_dir, "devices"))
+
+
+def member_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named devices that could be added to group 1."""
+    return groups.member_candidates(_t(spark, tables_dir, "devices"),
+                                    _t(spark, tables_dir, "group_members"), [1])
+
+
+def group_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every group with its distinct member names."""
+    return groups.group_rosters(*_gmd(spark, tables_dir))
+
+
+def rosters_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rosters merged across groups that share a name."""
+    return groups.rosters_by_name(*_gmd(spark, tables_dir))
+
+
+def roster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships, live and dangling links and distinct names per group."""
+    return groups.roster_sizes(*_gmd(spark, tables_dir))
+
+
+def dangling_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships with a missing device or group, or repeating a pair."""
+    g, m, d = _gmd(spark, tables_dir)
+    return groups.dangling_memberships(m, d, g)
+
+
+# ---------------------------------------------------------------- responses, status
+
+def read_lease_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lease entries of the saved poll responses, in document order."""
+    return responses.read_lease_responses(_t(spark, tables_dir, "lease_responses"))
+
+
+def read_system_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 13 status fields of each usable saved system-info response."""
+    return responses.read_system_responses(_t(spark, tables_dir, "system_responses"))
+
+
+def refresh_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored status after each firewall takes its latest report."""
+    reports_ = responses.read_system_responses(_t(spark, tables_dir, "system_responses"))
+    return status.refresh_firewall_status(_t(spark, tables_dir, "firewall_status"), reports_)
