@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
-from leaselens.operators import groups, ingest, mappings, reports, status, vendors
+from leaselens.operators import (
+    changes, groups, ingest, mappings, reports, retention, status, vendors,
+)
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table, table_path, write_table
 
@@ -227,3 +229,149 @@ def refresh_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored status after each firewall takes its latest report."""
     reports_ = responses.read_system_responses(_t(spark, tables_dir, "system_responses"))
     return status.refresh_firewall_status(_t(spark, tables_dir, "firewall_status"), reports_)
+
+
+# ---------------------------------------------------------------- change tables
+
+def validate_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict and first failing rule of each device form submission."""
+    return changes.validate_device_changes(_t(spark, tables_dir, "device_changes"))
+
+
+def validate_group_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict and failing rule of each group form submission."""
+    return changes.validate_group_changes(_t(spark, tables_dir, "group_changes"))
+
+
+def add_static_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices plus accepted static adds; refused adds are quarantined."""
+    out, quarantine = changes.add_static_devices(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "device_changes"),
+        _t(spark, tables_dir, "group_members"))
+    return _snapshot(spark, "add_static_devices",
+                     {"devices": out, "quarantine": quarantine})["devices"]
+
+
+def edit_static_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices after the latest valid static edit per uid."""
+    return changes.edit_static_devices(_t(spark, tables_dir, "devices"),
+                                       _t(spark, tables_dir, "device_changes"))
+
+
+def rename_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices after the latest rename per uid."""
+    return changes.rename_devices(_t(spark, tables_dir, "devices"),
+                                  _t(spark, tables_dir, "device_changes"))
+
+
+def _removal(spark, job, removed, tables: dict):
+    written = _snapshot(spark, job, {"removed": removed, **tables})
+    return written["removed"]
+
+
+def delete_dhcp_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by guarded deletes of collected devices (devices and memberships)."""
+    removed, devs, mems = changes.delete_dhcp_devices(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "device_changes"))
+    return _removal(spark, "delete_dhcp_devices", removed,
+                    {"devices": devs, "group_members": mems})
+
+
+def delete_static_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by guarded deletes of hand-entered devices."""
+    removed, devs, mems = changes.delete_static_devices(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "device_changes"))
+    return _removal(spark, "delete_static_devices", removed,
+                    {"devices": devs, "group_members": mems})
+
+
+def add_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups plus one new group per valid add."""
+    return changes.add_groups(_t(spark, tables_dir, "device_groups"),
+                              _t(spark, tables_dir, "group_changes"),
+                              _t(spark, tables_dir, "group_members"))
+
+
+def edit_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups after the latest description edit per uid."""
+    return changes.edit_groups(_t(spark, tables_dir, "device_groups"),
+                               _t(spark, tables_dir, "group_changes"))
+
+
+def delete_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by name-guarded group deletes (groups and memberships)."""
+    removed, grps, mems = changes.delete_groups(
+        _t(spark, tables_dir, "device_groups"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "group_changes"))
+    return _removal(spark, "delete_groups", removed,
+                    {"device_groups": grps, "group_members": mems})
+
+
+def add_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships plus accepted adds; refused adds are quarantined."""
+    out, quarantine = changes.add_members(
+        _t(spark, tables_dir, "group_members"), _t(spark, tables_dir, "devices"),
+        _t(spark, tables_dir, "member_changes"))
+    return _snapshot(spark, "add_members",
+                     {"group_members": out, "quarantine": quarantine})["group_members"]
+
+
+def remove_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships left after removes whose device exists."""
+    return changes.remove_members(_t(spark, tables_dir, "group_members"),
+                                  _t(spark, tables_dir, "devices"),
+                                  _t(spark, tables_dir, "member_changes"))
+
+
+def apply_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices after every device submission is applied in order."""
+    devs, mems, quarantine = changes.apply_device_changes(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "device_changes"))
+    return _snapshot(spark, "apply_device_changes", {
+        "devices": devs, "group_members": mems, "quarantine": quarantine})["devices"]
+
+
+def apply_group_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups after every group submission is applied in order."""
+    grps, mems, quarantine = changes.apply_group_changes(
+        _t(spark, tables_dir, "device_groups"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "group_changes"))
+    return _snapshot(spark, "apply_group_changes", {
+        "device_groups": grps, "group_members": mems, "quarantine": quarantine})["device_groups"]
+
+
+def apply_member_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memberships after every membership submission is applied in order."""
+    mems, quarantine = changes.apply_member_changes(
+        _t(spark, tables_dir, "group_members"), _t(spark, tables_dir, "devices"),
+        _t(spark, tables_dir, "member_changes"))
+    return _snapshot(spark, "apply_member_changes",
+                     {"group_members": mems, "quarantine": quarantine})["group_members"]
+
+
+# ---------------------------------------------------------------- retention
+
+def _retention(spark, tables_dir, purge_named, job):
+    removed, devs, mems = retention.retention_run(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        DEFAULT_AS_OF, purge_named=purge_named)
+    return _removal(spark, job, removed, {"devices": devs, "group_members": mems})
+
+
+def retention_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by monthly retention (as the service has always run it)."""
+    return _retention(spark, tables_dir, False, "retention_run")
+
+
+def retention_run_purge_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by retention that also deletes long-stale named devices."""
+    return _retention(spark, tables_dir, True, "retention_run_purge_named")
+
+
+def expire_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier of each device retention would touch, and memberships it would lose."""
+    return retention.expire_preview(_t(spark, tables_dir, "devices"),
+                                    _t(spark, tables_dir, "group_members"), DEFAULT_AS_OF)
