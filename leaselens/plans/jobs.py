@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
 from leaselens.operators import (
-    changes, groups, ingest, mappings, reports, retention, status, vendors,
+    changes, groups, history, ingest, mappings, reports, retention, status, vendors,
 )
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table, table_path, write_table
@@ -375,3 +375,74 @@ def expire_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier of each device retention would touch, and memberships it would lose."""
     return retention.expire_preview(_t(spark, tables_dir, "devices"),
                                     _t(spark, tables_dir, "group_members"), DEFAULT_AS_OF)
+
+
+# ---------------------------------------------------------------- lease-log analytics
+
+def _typed(spark, tables_dir):
+    return ingest.typed_leases(_t(spark, tables_dir, "lease_log"))
+
+
+def mac_ip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive observations of each MAC on one address."""
+    return history.mac_ip_history(_typed(spark, tables_dir))
+
+
+def ip_holder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which MAC held each address when."""
+    return history.ip_holder_intervals(_typed(spark, tables_dir))
+
+
+def mac_multi_interface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs leasing on several interfaces."""
+    return history.mac_multi_interface(_typed(spark, tables_dir))
+
+
+def hostname_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs that reported several host names, first and last."""
+    return history.hostname_changes(_typed(spark, tables_dir))
+
+
+def replayed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries delivered more than once."""
+    return history.replayed_entries(_t(spark, tables_dir, "lease_log"))
+
+
+def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that arrived after a newer observation of their MAC."""
+    return history.late_entries(_typed(spark, tables_dir))
+
+
+def device_presence_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence sessions per MAC with a two-hour gap."""
+    return history.device_presence_sessions(_typed(spark, tables_dir))
+
+
+def active_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active devices per interface per hour."""
+    return history.active_devices_hourly(_typed(spark, tables_dir))
+
+
+def new_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs first seen per day, and how many the device table lacks."""
+    return history.new_devices_daily(_typed(spark, tables_dir), _t(spark, tables_dir, "devices"))
+
+
+def random_mac_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of randomized MACs per interface and month."""
+    return history.random_mac_share(_typed(spark, tables_dir))
+
+
+def reservation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs holding firewall-side reservations."""
+    return history.reservation_report(_typed(spark, tables_dir))
+
+
+def lease_renewal_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewal gaps per MAC."""
+    return history.lease_renewal_gaps(_typed(spark, tables_dir))
+
+
+def interface_pool_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily address-pool usage per firewall interface."""
+    return history.interface_pool_usage(_typed(spark, tables_dir))
