@@ -22,7 +22,11 @@ _HEX_MAC = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
 
 
 def once_per_seq(leases: DataFrame) -> DataFrame:
-    """One row per seq (copies of a re-delivered entry are identical)."""
+    """One row per seq (copies of a re-delivered entry are identical).
+
+    The shuffle is by seq, which is balanced; counts per MAC taken after it
+    combine map-side, so the hot MAC is never moved whole.
+    """
     return leases.dropDuplicates(["seq"])
 
 
@@ -46,9 +50,9 @@ def ip_holder_intervals(leases: DataFrame) -> DataFrame:
 def mac_multi_interface(leases: DataFrame) -> DataFrame:
     """MACs seen on two or more interfaces, with rows and firewalls."""
     per = (
-        leases.where(not_blank())
+        once_per_seq(leases.where(not_blank()))
         .groupBy("mac", "interface", "firewall_id")
-        .agg(F.count_distinct("seq").alias("_n"))
+        .agg(F.count("*").alias("_n"))
     )
     return (
         per.groupBy("mac")
@@ -139,7 +143,7 @@ def random_mac_share(leases: DataFrame) -> DataFrame:
 
 def reservation_report(leases: DataFrame) -> DataFrame:
     """MACs with reserved entries, their dated entries and reserved addresses."""
-    per = leases.groupBy("mac", "ip_num", "lease_time").agg(F.count_distinct("seq").alias("_n"))
+    per = once_per_seq(leases).groupBy("mac", "ip_num", "lease_time").agg(F.count("*").alias("_n"))
     r = is_reserved()
     out = per.groupBy("mac").agg(
         F.sum(F.when(r, F.col("_n")).otherwise(0)).alias("reserved_entries"),

@@ -9,11 +9,15 @@ cluster-shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
+from leaselens.functions import ip_from_text, valid_ip_text
 from leaselens.operators import (
-    changes, groups, history, ingest, mappings, reports, retention, status, vendors,
+    approx, asof, changes, components, export, groups, history, ingest, mappings, reports,
+    retention, status, vendors,
 )
+from leaselens.plans import sync
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table, table_path, write_table
 
@@ -446,3 +450,79 @@ def lease_renewal_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def interface_pool_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily address-pool usage per firewall interface."""
     return history.interface_pool_usage(_typed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- as-of, components, approx
+
+def resolve_response_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each saved response entry, the MAC the lease log last saw on its address."""
+    entries = responses.read_lease_responses(_t(spark, tables_dir, "lease_responses"),
+                                             with_received_at=True)
+    e = entries.where(valid_ip_text("ip")).select(
+        "response_id", "pos", "received_at", ip_from_text("ip").alias("ip_num"),
+        ingest.normal_mac("mac").alias("entry_mac"))
+    log = _typed(spark, tables_dir).select("ip_num", "polled_at", "seq", "mac")
+    r = asof.latest_before(e, log)
+    return r.select("response_id", "pos", "received_at", "ip_num", "entry_mac", "log_mac",
+                    F.coalesce(F.col("log_mac") == F.col("entry_mac"), F.lit(False)).alias("agrees"))
+
+
+def link_random_macs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs linked into components by shared host names."""
+    return components.link_random_macs(_typed(spark, tables_dir))
+
+
+def approx_distinct_macs_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct MACs per firewall and day."""
+    return approx.approx_distinct_macs_daily(_typed(spark, tables_dir))
+
+
+def approx_renewal_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate renewal-gap quantiles per interface."""
+    return approx.approx_renewal_gap_quantiles(_typed(spark, tables_dir))
+
+
+def approx_top_hostnames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most reported host names."""
+    return approx.approx_top_hostnames(_typed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- export and cycle
+
+def _export(spark, tables_dir, shards):
+    return sync.export_documents(
+        _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "device_groups"),
+        _t(spark, tables_dir, "group_members"), DEFAULT_AS_OF, shards)
+
+
+def _write_text(spark, job, df, column):
+    path = new_output_dir(spark, job)
+    df.select(column).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", column)
+
+
+def export_update_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identity update document, written as a text file."""
+    docs = _export(spark, tables_dir, 1).select("document")
+    return _write_text(spark, "export_update_documents", docs, "document")
+
+
+def export_update_documents_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update document split into 16 shards, never splitting a roster."""
+    docs = _export(spark, tables_dir, 16)
+    return _snapshot(spark, "export_update_documents_sharded", {"documents": docs})["documents"]
+
+
+def update_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form-encoded request bodies of the update documents."""
+    bodies = export.request_bodies(_export(spark, tables_dir, 1))
+    return _write_text(spark, "update_request_bodies", bodies, "body")
+
+
+def sync_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices at the end of one full collection cycle (all outputs written)."""
+    tables = {n: _t(spark, tables_dir, n) for n in (
+        "lease_log", "devices", "group_members", "oui_registry", "system_responses",
+        "firewall_status", "device_groups")}
+    return sync.sync_cycle(spark, tables, new_output_dir(spark, "sync_cycle"),
+                           DEFAULT_AS_OF).devices
