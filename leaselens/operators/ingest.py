@@ -225,9 +225,9 @@ SELECT mac, seq, ip_num, hostname, lease_time, interface, firewall_id FROM (
 ) WHERE rn = 1
 """
 
-# inserted devices are keyed base + seq, base being the largest device reference
-MERGE_LEASES_SQL = f"""
-WITH {TYPED_LEASES_CTE},
+# the merged devices table; inserted devices are keyed base + seq, base being
+# the largest device reference
+MERGED_DEVICES_CTE = """
 base AS (
   SELECT greatest(coalesce((SELECT max(uid) FROM devices), 0),
                   coalesce((SELECT max(device_uid) FROM group_members), 0)) AS b
@@ -236,19 +236,23 @@ newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY mac ORDER BY lease_time DESC, seq) AS rn FROM leases
   ) WHERE rn = 1
+),
+merged_devices AS (
+  SELECT d.uid, d.mac, d.vendor,
+    CASE WHEN n.lease_time > d.lease_time THEN n.ip_num ELSE d.ip_num END AS ip_num,
+    CASE WHEN n.lease_time > d.lease_time THEN n.hostname ELSE d.hostname END AS hostname,
+    d.display_name,
+    CASE WHEN n.lease_time > d.lease_time THEN n.lease_time ELSE d.lease_time END AS lease_time,
+    d.source
+  FROM devices d LEFT JOIN newest n ON lower(rtrim(d.mac)) = n.mac
+  UNION ALL
+  SELECT (SELECT b FROM base) + n.seq, n.mac, NULL, n.ip_num, n.hostname, NULL, n.lease_time, 'FW'
+  FROM newest n WHERE n.mac NOT IN (SELECT lower(rtrim(mac)) FROM devices)
 )
-SELECT d.uid, d.mac, d.vendor,
-  CASE WHEN n.lease_time > d.lease_time THEN n.ip_num ELSE d.ip_num END AS ip_num,
-  CASE WHEN n.lease_time > d.lease_time THEN n.hostname ELSE d.hostname END AS hostname,
-  d.display_name,
-  CASE WHEN n.lease_time > d.lease_time THEN n.lease_time ELSE d.lease_time END AS lease_time,
-  d.source
-FROM devices d LEFT JOIN newest n ON lower(rtrim(d.mac)) = n.mac
-UNION ALL
-SELECT (SELECT b FROM base) + n.seq, n.mac, NULL, n.ip_num, n.hostname, NULL, n.lease_time, 'FW'
-FROM newest n WHERE n.mac NOT IN (SELECT lower(rtrim(mac)) FROM devices)
 """
 
+MERGE_LEASES_SQL = f"WITH {TYPED_LEASES_CTE}, {MERGED_DEVICES_CTE} SELECT * FROM merged_devices"
+
 MERGE_OUTCOMES_SQL = f"""
 WITH {TYPED_LEASES_CTE},
 newest AS (

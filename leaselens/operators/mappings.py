@@ -160,14 +160,21 @@ NEWEST_PER_IP_SQL = """
 SELECT ip_num, max(lease_time) AS max_lease_time FROM devices GROUP BY ip_num
 """
 
-LOGIN_MAPPINGS_SQL = f"""
+
+
+def login_mappings_sql(table: str = "devices") -> str:
+    """DuckDB SQL of the login mappings over ``table``."""
+    return f"""
 SELECT d.uid, coalesce(d.display_name, d.hostname) AS name, {q.IP_TEXT.format(c='d.ip_num')} AS ip
-FROM devices d
+FROM {table} d
 WHERE {q.NAMED}
-  AND d.lease_time IN (SELECT max(lease_time) FROM devices GROUP BY ip_num)
+  AND d.lease_time IN (SELECT max(lease_time) FROM {table} GROUP BY ip_num)
   AND (d.lease_time = {q.SENTINEL} OR {q.FRESH})
 """
 
+
+LOGIN_MAPPINGS_SQL = login_mappings_sql("devices")
+
 LOGIN_MAPPINGS_PER_IP_SQL = f"""
 SELECT d.uid, coalesce(d.display_name, d.hostname) AS name, {q.IP_TEXT.format(c='d.ip_num')} AS ip
 FROM devices d

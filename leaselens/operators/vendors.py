@@ -71,6 +71,13 @@ def vendor_mix(enriched: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+
+
+def enrich_cte(table: str = "devices") -> str:
+    """DuckDB CTEs ending in ``enriched``: ``table`` with pending vendors filled."""
+    return _ENRICH_CTE.replace("FROM devices d", f"FROM {table} d")
+
+
 _ENRICH_CTE = r"""
 reg AS (
   SELECT upper(trim(prefix)) AS prefix, min(vendor) AS vendor FROM oui_registry
@@ -99,7 +106,7 @@ SELECT uid, mac FROM devices
 WHERE coalesce(lower(rtrim(source)) = 'fw', false) AND vendor IS NULL
 """
 
-ENRICH_VENDORS_SQL = f"WITH {_ENRICH_CTE} SELECT * FROM enriched"
+ENRICH_VENDORS_SQL = f"WITH {enrich_cte()} SELECT * FROM enriched"
 
 VENDOR_MIX_SQL = f"""
 WITH {_ENRICH_CTE}

@@ -18,6 +18,8 @@ from leaselens.operators import (
     retention, status, vendors,
 )
 from leaselens.plans import sync
+from leaselens.streaming import jobs as streams
+from leaselens.streaming import replay
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table, table_path, write_table
 
@@ -526,3 +528,59 @@ def sync_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         "firewall_status", "device_groups")}
     return sync.sync_cycle(spark, tables, new_output_dir(spark, "sync_cycle"),
                            DEFAULT_AS_OF).devices
+
+
+# ---------------------------------------------------------------- streaming (backfill runs)
+
+def _stream_dirs(spark, job, table_df, order_col, parts=4):
+    root = new_output_dir(spark, job)
+    source = replay.stage_as_stream(table_df, order_col, f"{root}/source", parts)
+    return source, f"{root}/work", f"{root}/checkpoint"
+
+
+def stream_merge_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lease log merged into devices as a stream, batch by batch."""
+    src, work, cp = _stream_dirs(spark, "stream_merge_leases",
+                                 _t(spark, tables_dir, "lease_log"), "seq")
+    return streams.merge_leases_stream(spark, src, _t(spark, tables_dir, "devices"),
+                                       _t(spark, tables_dir, "group_members"), work, cp)
+
+
+def stream_login_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login mappings kept current while the lease log streams in."""
+    src, work, cp = _stream_dirs(spark, "stream_login_mappings",
+                                 _t(spark, tables_dir, "lease_log"), "seq")
+    return streams.login_mappings_stream(
+        spark, src, _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "device_groups"), work, cp)
+
+
+def sync_stream_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices kept merged from a stream of saved poll responses."""
+    src, work, cp = _stream_dirs(spark, "sync_stream_responses",
+                                 _t(spark, tables_dir, "lease_responses"), "response_id")
+    return streams.sync_responses_stream(
+        spark, src, _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
+        _t(spark, tables_dir, "oui_registry"), work, cp, _t(spark, tables_dir, "device_groups"))
+
+
+def stream_active_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly distinct devices per interface, counted as the lease log streams in."""
+    src, work, cp = _stream_dirs(spark, "stream_active_devices_hourly",
+                                 _t(spark, tables_dir, "lease_log"), "seq")
+    return streams.active_devices_hourly_stream(spark, src, work, cp)
+
+
+def stream_presence_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence sessions per MAC, kept as the lease log streams in."""
+    src, work, cp = _stream_dirs(spark, "stream_presence_sessions",
+                                 _t(spark, tables_dir, "lease_log"), "seq")
+    return streams.presence_sessions_stream(spark, src, work, cp)
+
+
+def stream_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firewall status kept current from a stream of system reports."""
+    src, work, cp = _stream_dirs(spark, "stream_firewall_status",
+                                 _t(spark, tables_dir, "system_responses"), "report_id")
+    return streams.firewall_status_stream(spark, src, _t(spark, tables_dir, "firewall_status"),
+                                          work, cp)

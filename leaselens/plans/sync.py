@@ -69,3 +69,16 @@ def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS
         documents=spark.read.text(paths["documents"]).withColumnRenamed("value", "document"),
         paths=paths,
     )
+
+
+# The cycle's devices: the lease merge, then vendor enrichment of the merged table.
+SYNC_CYCLE_SQL = (
+    f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE}, "
+    f"{vendors.enrich_cte('merged_devices')} SELECT * FROM enriched"
+)
+
+# Login mappings over the devices the whole lease log merges into.
+MERGED_LOGIN_MAPPINGS_SQL = (
+    f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE} "
+    + mappings.login_mappings_sql("merged_devices")
+)
