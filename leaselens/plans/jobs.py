@@ -21,7 +21,7 @@ from leaselens.plans import sync
 from leaselens.streaming import jobs as streams
 from leaselens.streaming import replay
 from leaselens.sources import responses
-from leaselens.sources.tables import read_table, table_path, write_table
+from leaselens.sources.tables import read_table, spread, table_path, write_table
 
 
 def _t(spark, tables_dir, name):
@@ -86,8 +86,12 @@ def duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
+def _log(spark, tables_dir):
+    return spread(_t(spark, tables_dir, "lease_log"), "seq")
+
+
 def _leases(spark, tables_dir):
-    return ingest.normalize_leases(_t(spark, tables_dir, "lease_log"))
+    return ingest.normalize_leases(_log(spark, tables_dir))
 
 
 def normalize_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +390,7 @@ def expire_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- lease-log analytics
 
 def _typed(spark, tables_dir):
-    return ingest.typed_leases(_t(spark, tables_dir, "lease_log"))
+    return ingest.typed_leases(_log(spark, tables_dir))
 
 
 def mac_ip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,8 +528,9 @@ def update_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices at the end of one full collection cycle (all outputs written)."""
     tables = {n: _t(spark, tables_dir, n) for n in (
-        "lease_log", "devices", "group_members", "oui_registry", "system_responses",
+        "devices", "group_members", "oui_registry", "system_responses",
         "firewall_status", "device_groups")}
+    tables["lease_log"] = _log(spark, tables_dir)
     return sync.sync_cycle(spark, tables, new_output_dir(spark, "sync_cycle"),
                            DEFAULT_AS_OF).devices
 

@@ -103,3 +103,18 @@ def write_table(df: DataFrame, path: str) -> str:
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write several snapshots under one folder, one sub-folder per table."""
     return {n: write_table(df, table_path(out_dir, n)) for n, df in tables.items()}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan has fewer partitions than cores.
+
+    A small table stored in a few large row groups is scanned by a few tasks,
+    and the CPU-heavy parsing that follows would run on those few cores.  A
+    large table already has many splits and is returned unchanged, so this
+    never adds a shuffle at scale.  Hash partitioning (not round-robin) keeps
+    the result deterministic without a sort.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
