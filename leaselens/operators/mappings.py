@@ -225,3 +225,52 @@ FROM devices d WHERE {q.NAMED}
 GROUP BY lower(rtrim(coalesce(d.display_name, d.hostname)))
 HAVING count(*) >= 2
 """
+
+
+def static_export_gaps(devices: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hand-entered devices missing from the export, and why.
+
+    Static devices get no exemption from the freshness window, so they leave
+    the export a week after their last edit; they can also lose the latest
+    test to another holder of their address.  reason is 'unnamed', then
+    'not_latest', then 'stale' (the first that applies).
+    """
+    static = devices.where(F.coalesce(fold("source") == F.lit("form"), F.lit(False)))
+    exported = login_mappings(devices, as_of).select("uid").withColumn("_out", F.lit(True))
+    latest = latest_devices(devices, static).select("uid").withColumn("_latest", F.lit(True))
+    j = static.join(exported, "uid", "left").join(latest, "uid", "left")
+    reason = (
+        F.when(~is_named(), F.lit("unnamed"))
+        .when(F.col("_latest").isNull(), F.lit("not_latest"))
+        .otherwise(F.lit("stale"))
+    )
+    return j.where(F.col("_out").isNull()).select(
+        "uid", name_of().alias("name"), ip_text("ip_num").alias("ip"), "lease_time",
+        reason.alias("reason"))
+
+
+def unnamed_active_devices(devices: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Devices the export would carry if they had a name: latest and fresh or reserved."""
+    candidates = devices.where(~is_named() & (is_reserved() | is_fresh(as_of)))
+    return latest_devices(devices, candidates).select(
+        "uid", "mac", ip_text("ip_num").alias("ip"), "vendor", "lease_time")
+
+
+STATIC_EXPORT_GAPS_SQL = f"""
+WITH exported AS ({login_mappings_sql('devices')})
+SELECT d.uid, coalesce(d.display_name, d.hostname) AS name, {q.IP_TEXT.format(c='d.ip_num')} AS ip,
+  d.lease_time,
+  CASE WHEN NOT {q.NAMED} THEN 'unnamed'
+       WHEN d.lease_time IS NULL OR d.lease_time NOT IN (SELECT max(lease_time) FROM devices WHERE lease_time IS NOT NULL GROUP BY ip_num) THEN 'not_latest'
+       ELSE 'stale' END AS reason
+FROM devices d
+WHERE coalesce(lower(rtrim(d.source)) = 'form', false) AND d.uid NOT IN (SELECT uid FROM exported)
+"""
+
+UNNAMED_ACTIVE_DEVICES_SQL = f"""
+SELECT d.uid, d.mac, {q.IP_TEXT.format(c='d.ip_num')} AS ip, d.vendor, d.lease_time
+FROM devices d
+WHERE NOT {q.NAMED}
+  AND d.lease_time IN (SELECT max(lease_time) FROM devices GROUP BY ip_num)
+  AND (d.lease_time = {q.SENTINEL} OR {q.FRESH})
+"""

@@ -589,3 +589,15 @@ def stream_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _t(spark, tables_dir, "system_responses"), "report_id")
     return streams.firewall_status_stream(spark, src, _t(spark, tables_dir, "firewall_status"),
                                           work, cp)
+
+
+# ---------------------------------------------------------------- export health
+
+def static_export_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-entered devices missing from the export, with the reason."""
+    return mappings.static_export_gaps(_t(spark, tables_dir, "devices"), DEFAULT_AS_OF)
+
+
+def unnamed_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current devices the export skips because they have no name."""
+    return mappings.unnamed_active_devices(_t(spark, tables_dir, "devices"), DEFAULT_AS_OF)
