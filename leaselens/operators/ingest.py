@@ -56,27 +56,35 @@ def classify_leases(raw: DataFrame) -> DataFrame:
     )
 
 
+def _accepted(classified: DataFrame, extra=()) -> DataFrame:
+    """The accepted rows of ``classify_leases``, with the lease columns.
+
+    The rows are kept with ``inline`` of a one-element array when the row is
+    valid (no array otherwise) rather than with a filter: Catalyst pushes a
+    filter, and with it the whole parse, below any repartition and then
+    evaluates the parse a second time in the projection.  A generator stays
+    where it is, so the parse runs once, on the partitioning the caller chose.
+    """
+    cols = [
+        F.col("seq"), F.col("poll_id"), F.col("firewall_id"), F.col("interface"),
+        F.col("_mac").alias("mac"), F.col("ip_num"), F.col("_hostname").alias("hostname"),
+        F.col("lease_time"), F.lit("FW").alias("source"), *[F.col(x) for x in extra],
+    ]
+    row = F.array(F.struct(*cols))
+    return classified.select(F.inline(F.when(F.col("reason").isNull(), row)))
+
+
 def typed_leases(raw: DataFrame) -> DataFrame:
     """Accepted leases with every column the analytics need (polled_at included)."""
-    c = classify_leases(raw).where(F.col("reason").isNull())
     extra = [x for x in ("polled_at",) if x in raw.columns]
-    return c.select(
-        "seq", "poll_id", "firewall_id", "interface",
-        F.col("_mac").alias("mac"), "ip_num", F.col("_hostname").alias("hostname"),
-        "lease_time", F.lit("FW").alias("source"), *extra,
-    )
+    return _accepted(classify_leases(raw), extra)
 
 
 def normalize_leases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw entries into typed leases and rejects (with a reason)."""
     c = classify_leases(raw)
-    leases = c.where(F.col("reason").isNull()).select(
-        "seq", "poll_id", "firewall_id", "interface",
-        F.col("_mac").alias("mac"), "ip_num", F.col("_hostname").alias("hostname"),
-        "lease_time", F.lit("FW").alias("source"),
-    )
     rejects = c.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return leases, rejects
+    return _accepted(c), rejects
 
 
 def newest_lease_per_mac(leases: DataFrame) -> DataFrame:

@@ -95,8 +95,10 @@ def _leases(spark, tables_dir):
 
 
 def normalize_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed leases from the raw lease log (rejects set aside)."""
-    return _leases(spark, tables_dir)[0]
+    """Typed leases from the raw lease log; rejects are written to a quarantine."""
+    leases, rejects = _leases(spark, tables_dir)
+    _snapshot(spark, "normalize_leases", {"lease_rejects": rejects})
+    return leases
 
 
 def lease_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +228,15 @@ def dangling_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- responses, status
 
 def read_lease_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lease entries of the saved poll responses, in document order."""
-    return responses.read_lease_responses(_t(spark, tables_dir, "lease_responses"))
+    """Raw lease entries of the saved poll responses, in document order.
+
+    Bodies that are malformed or not successful are written, with the
+    cause, to a quarantine.
+    """
+    saved = _t(spark, tables_dir, "lease_responses")
+    _snapshot(spark, "read_lease_responses",
+              {"response_faults": responses.lease_response_faults(saved)})
+    return responses.read_lease_responses(saved)
 
 
 def read_system_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
