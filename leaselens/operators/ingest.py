@@ -113,13 +113,14 @@ def _matched(devices: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def merge_leases(devices: DataFrame, newest: DataFrame,
-                 members: DataFrame | None = None) -> DataFrame:
+                 members: DataFrame | None = None, base: int | None = None) -> DataFrame:
     """Upsert the newest lease per MAC into devices.
 
     A matched device takes the lease's address, host name and time only when
     the lease time is strictly greater than the stored one (a NULL stored time
     never updates).  Each unmatched lease becomes a new collected device with
-    a new uid above every device uid and every membership's device uid.
+    a new uid above every device uid and every membership's device uid
+    (``base``, computed from both when not given).
     """
     j = _matched(devices, newest)
     newer = F.coalesce(F.col("_lease_time") > F.col("lease_time"), F.lit(False))
@@ -137,10 +138,11 @@ def merge_leases(devices: DataFrame, newest: DataFrame,
         F.col("_ip_num").alias("ip_num"), F.col("_hostname").alias("hostname"),
         F.col("_lease_time").alias("lease_time"),
     )
-    refs = [(devices, "uid")]
-    if members is not None:
-        refs.append((members, "device_uid"))
-    base = max_key(*refs)
+    if base is None:
+        refs = [(devices, "uid")]
+        if members is not None:
+            refs.append((members, "device_uid"))
+        base = max_key(*refs)
     # The chosen lease's seq is unique per MAC, so base + seq is a new,
     # deterministic key that needs no extra shuffle to number the rows.
     inserted = fresh.select(

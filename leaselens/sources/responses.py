@@ -134,3 +134,21 @@ def read_system_responses(reports: DataFrame) -> DataFrame:
         "report_id", "firewall_id", "received_at",
         *[F.col("x.result.system").getField(t).alias(f) for t, f in zip(SYSTEM_TAGS, STATUS_FIELDS)],
     )
+
+
+def response_files(spark, path: str, firewall_id: int | None = None,
+                   interface: str = "all") -> DataFrame:
+    """Saved responses stored as one XML file each, in the ``lease_responses`` shape.
+
+    Each file is read whole (``wholetext``), so a response is one row and its
+    entries keep their document order.  ``response_id`` is a 64-bit hash of
+    the file path and ``received_at`` the file's modification time.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.lit(firewall_id).cast("long").alias("firewall_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.lit(interface).alias("interface"),
+        F.col("value").alias("body"),
+    )

@@ -104,13 +104,14 @@ def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
     """
     newest_state = SnapshotState(spark, f"{work_dir}/newest", NEWEST_SCHEMA)
     device_state = SnapshotState(spark, f"{work_dir}/devices", DEVICES)
+    base = max_key((devices, "uid"), (members, "device_uid"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         leases, rejects = ingest.normalize_leases(df)
         rejects.write.parquet(f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
             _newest_so_far(newest_state.read_before(batch_id), leases), batch_id)
-        merged = device_state.write(ingest.merge_leases(devices, newest, members), batch_id)
+        merged = device_state.write(ingest.merge_leases(devices, newest, base=base), batch_id)
         if device_groups is not None:
             docs = export_documents(merged, device_groups, members, as_of)
             docs.select("document").write.text(
@@ -191,7 +192,7 @@ def _merge_with_keys(devices: DataFrame, newest: DataFrame, base: int) -> DataFr
     known = devices.select(fold("mac").alias("mac")).distinct()
     fresh = newest.join(known, "mac", "left_anti")
     keyed = assign_new_keys(fresh, base, ["seq", "mac"])
-    merged = ingest.merge_leases(devices, newest.join(known, "mac", "left_semi"))
+    merged = ingest.merge_leases(devices, newest.join(known, "mac", "left_semi"), base=base)
     inserted = keyed.select(
         "uid", "mac", F.lit(None).cast("string").alias("vendor"), "ip_num", "hostname",
         F.lit(None).cast("string").alias("display_name"), "lease_time",

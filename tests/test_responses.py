@@ -92,3 +92,17 @@ def test_system_responses_match_elementtree(spark, folder):
     got = responses.read_system_responses(read_table(spark, path, "system_responses")).drop(
         "received_at").collect()
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_response_files_read_whole_documents(spark, tmp_path):
+    # Two saved response files, made up for the test.
+    (tmp_path / "a.xml").write_text(
+        '<response status="success"><result><interface name="x">\n'
+        "<entry><ip>10.0.0.1</ip><mac>aa:00:00:00:00:01</mac></entry>\n"
+        "<entry><ip>10.0.0.2</ip></entry>\n</interface></result></response>")
+    (tmp_path / "b.xml").write_text('<response status="error"><msg/></response>')
+    saved = responses.response_files(spark, str(tmp_path), firewall_id=3)
+    rows = responses.read_lease_responses(saved).collect()
+    assert sorted((r.pos, r.ip, r.mac, r.firewall_id) for r in rows) == [
+        (1, "10.0.0.1", "aa:00:00:00:00:01", 3), (2, "10.0.0.2", None, 3)]
+    assert [r.cause for r in responses.lease_response_faults(saved).collect()] == ["status:error"]
