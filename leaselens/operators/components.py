@@ -31,7 +31,13 @@ def mac_host_edges(leases: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """mac and label (the smallest MAC of its component), iterated to a fixed point."""
+    """mac and label (the smallest MAC of its component), iterated to a fixed point.
+
+    The edge list is checkpointed once, so the rounds do not re-read the
+    lease log; each round's labels are fully materialised by the count that
+    decides whether another round is needed.
+    """
+    edges = edges.checkpoint()
     labels = edges.select("mac").distinct().withColumn("label", F.col("mac"))
     step = 0
     while True:
@@ -46,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # checkpoint() writes to the shared checkpoint folder and cuts the plan;
         # between checkpoints the labels are cached (and recomputable).
         new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
-        moved = new.where("_moved").limit(1).count()
+        moved = new.where("_moved").count()
         labels.unpersist()
         labels = new.select("mac", "label")
         if moved == 0:

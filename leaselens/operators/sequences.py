@@ -10,8 +10,8 @@ summaries are shuffled by key and stitched across chunk borders, so the
 per-key work after the first shuffle is proportional to the number of runs
 and chunks, not rows.
 
-Each function removes exact copies (rows with the same ``seq``) inside the
-(key, chunk) partitioning, so the copies cost no extra shuffle.
+Each function first removes exact copies (rows with the same ``seq``) with a
+map-side combining aggregate.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ def time_chunk(ts: str, unit: str = DEFAULT_CHUNK) -> Column:
 
 
 def _distinct_in_chunks(df: DataFrame, key: str, chunk: Column, seq: str) -> DataFrame:
-    """Rows with a ``_chunk`` column, hash-partitioned by (key, chunk), one per seq."""
-    return (
-        df.withColumn("_chunk", chunk)
-        .repartition(key, "_chunk")
-        .dropDuplicates([key, "_chunk", seq])
-    )
+    """Rows with a ``_chunk`` column, one per seq.
+
+    The de-duplication is a grouped aggregate, so copies of an entry are
+    combined map-side before any shuffle: even a group of copies holding a
+    large share of the log never reaches one task whole.  The windows that
+    follow shuffle the de-duplicated rows by (key, chunk).
+    """
+    return df.withColumn("_chunk", chunk).dropDuplicates([key, "_chunk", seq])
 
 
 def runs(df: DataFrame, key: str, value: str, ts: str = "polled_at", seq: str = "seq",
