@@ -211,3 +211,54 @@ def test_every_shard_present(spark, shards):
     d = export_documents(read_table(spark, path, "devices"), read_table(spark, path, "device_groups"),
                          read_table(spark, path, "group_members"), shards=shards)
     assert sorted(r.shard for r in d.collect()) == list(range(shards))
+
+
+def test_refresh_firewall_status_matches_python(spark):
+    path = tables_dir(FOLDER)
+    con = duckdb.connect()
+    reports = con.execute(
+        f"SELECT report_id, firewall_id, received_at, body FROM '{path}/system_responses.parquet'").fetchall()
+    status = con.execute(f"SELECT * FROM '{path}/firewall_status.parquet'").fetchall()
+    from leaselens.sources.responses import SYSTEM_TAGS
+
+    latest = {}
+    for rid, fw, at, body in reports:
+        try:
+            root = ET.fromstring(body)
+        except ET.ParseError:
+            continue
+        sysel = root.find("result/system")
+        if root.get("status") != "success" or sysel is None:
+            continue
+        vals = [None if sysel.find(t) is None else (sysel.find(t).text or "") for t in SYSTEM_TAGS]
+        if fw not in latest or (at, rid) > latest[fw][0]:
+            latest[fw] = ((at, rid), vals)
+    top = {}
+    for row in status:
+        top[row[1]] = max(top.get(row[1], row[0]), row[0])
+    want = []
+    for row in status:
+        uid, fw = row[0], row[1]
+        if top[fw] == uid and fw in latest:
+            want.append((uid, fw, *latest[fw][1]))
+        else:
+            want.append(tuple(row))
+    got = jobs.refresh_firewall_status(spark, path).collect()
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_response_stream_equals_batch_merge(spark):
+    path = tables_dir(FOLDER)
+    from leaselens.operators import vendors
+    from leaselens.streaming.jobs import response_leases
+
+    devices = read_table(spark, path, "devices")
+    leases, _ = ingest.normalize_leases(response_leases(read_table(spark, path, "lease_responses")))
+    batch = vendors.enrich_vendors(
+        ingest.merge_leases(devices, ingest.newest_lease_per_mac(leases)),
+        read_table(spark, path, "oui_registry"))
+    cols = ["mac", "vendor", "ip_num", "hostname", "display_name", "lease_time", "source"]
+    stream = jobs.sync_stream_responses(spark, path)
+    assert sorted(tuple(r) for r in stream.select(*cols).collect()) == \
+        sorted(tuple(r) for r in batch.select(*cols).collect())
+    assert stream.select("uid").distinct().count() == stream.count()
