@@ -55,18 +55,18 @@ def group_change_reason(action="action"):
     )
 
 
-def _verdict(changes: DataFrame, reason) -> DataFrame:
+def _with_reasons(changes: DataFrame, reason) -> DataFrame:
     return changes.select("seq", "action", reason.isNull().alias("ok"), reason.alias("reason"))
 
 
 def validate_device_changes(changes: DataFrame) -> DataFrame:
     """seq, action, ok and the first failing rule of each device submission."""
-    return _verdict(changes, device_change_reason())
+    return _with_reasons(changes, device_change_reason())
 
 
 def validate_group_changes(changes: DataFrame) -> DataFrame:
     """seq, action, ok and the failing rule of each group submission."""
-    return _verdict(changes, group_change_reason())
+    return _with_reasons(changes, group_change_reason())
 
 
 def _valid(changes: DataFrame, action: str, reason) -> DataFrame:

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the change operators (one batch of one kind)."""
+"""DuckDB check SQL for the change operators (one batch of one kind)."""
 
 
 _OCTET = "([01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"

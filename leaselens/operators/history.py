@@ -190,7 +190,7 @@ def interface_pool_usage(leases: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL (DuckDB)
 
 _L = f"WITH {TYPED_LEASES_CTE}"
 

@@ -168,7 +168,7 @@ def merge_outcomes(devices: DataFrame, newest: DataFrame) -> DataFrame:
     return j.select("mac", outcome.alias("outcome"), "old_lease_time", "new_lease_time")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL (DuckDB)
 
 # typed lease_log rows (all rows, replays included) with a reject reason
 TYPED_LEASES_CTE = r"""

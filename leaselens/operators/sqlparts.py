@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL used to test the jobs.
+"""Shared fragments of the DuckDB check SQL used to test the jobs.
 
-The reference queries are written independently of the Spark code, over views
+The check queries are written independently of the Spark code, over views
 named after the tables, and state what each job returns.
 """
 

@@ -253,12 +253,12 @@ def refresh_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change tables
 
 def validate_device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict and first failing rule of each device form submission."""
+    """Outcome and first failing rule of each device form submission."""
     return changes.validate_device_changes(_t(spark, tables_dir, "device_changes"))
 
 
 def validate_group_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict and failing rule of each group form submission."""
+    """Outcome and failing rule of each group form submission."""
     return changes.validate_group_changes(_t(spark, tables_dir, "group_changes"))
 
 

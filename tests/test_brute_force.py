@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain Python over the same rows."""
+"""Jobs without check SQL, checked against plain Python over the same rows."""
 
 from __future__ import annotations
 
