@@ -37,7 +37,7 @@ from leaselens.sources.responses import (
     system_response_faults,
 )
 from leaselens.sources.tables import DEVICES, SCHEMAS
-from leaselens.streaming.state import SnapshotState
+from leaselens.streaming.state import ChangeLog, SnapshotState
 
 LATE_TOLERANCE = "10 days"
 
@@ -75,16 +75,16 @@ def _read_stream(spark: SparkSession, source: str, schema: T.StructType,
             .parquet(source))
 
 
-def _once_per_seq(rows: DataFrame) -> DataFrame:
+def _once_per_seq(rows: DataFrame, keep_event_time: bool = False) -> DataFrame:
     """Drop copies of an entry that arrive within the late tolerance.
 
     Watermarks need a zoned timestamp, so the event time is ``polled_at``
     read in the session zone (UTC for the service).
     """
-    return (rows.withColumn("_event_time", F.col("polled_at").cast("timestamp"))
-            .withWatermark("_event_time", LATE_TOLERANCE)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("_event_time"))
+    out = (rows.withColumn("_event_time", F.col("polled_at").cast("timestamp"))
+           .withWatermark("_event_time", LATE_TOLERANCE)
+           .dropDuplicatesWithinWatermark(["seq"]))
+    return out if keep_event_time else out.drop("_event_time")
 
 
 def _newest_so_far(prev: DataFrame, leases: DataFrame) -> DataFrame:
@@ -202,20 +202,27 @@ def _merge_with_keys(devices: DataFrame, newest: DataFrame, base: int) -> DataFr
 
 def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str,
                                  checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Live hourly distinct devices per interface; returns the final counts."""
-    state = SnapshotState(spark, f"{work_dir}/hourly", HOURLY_SCHEMA)
-    rows = ingest.typed_leases(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch))
-    deduped = _once_per_seq(rows)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        counts = df.groupBy(hour_window().alias("window_start"), "interface", "mac").agg(
-            F.count("*").alias("entries"))
-        merged = state.read_before(batch_id).unionByName(counts).groupBy(
-            "window_start", "interface", "mac").agg(F.sum("entries").alias("entries"))
-        state.write(merged, batch_id)
+    """Live hourly distinct devices per interface; returns the final counts.
 
-    _run(deduped, batch, checkpoint)
-    return state.read_latest().groupBy("window_start", "interface").agg(
+    Spark's state store keeps the row count per (hour, interface, MAC) of a
+    windowed aggregation with a 10-day watermark; in update mode each batch
+    emits only the counts it changed, which are appended to a change log.
+    """
+    changes = ChangeLog(spark, f"{work_dir}/hourly_changes", HOURLY_SCHEMA,
+                        ["window_start", "interface", "mac"])
+    rows = ingest.typed_leases(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch))
+    counts = (
+        _once_per_seq(rows, keep_event_time=True)
+        .groupBy(F.window("_event_time", "1 hour"), "interface", "mac")
+        .agg(F.count("*").alias("entries"))
+        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                "interface", "mac", "entries")
+    )
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return changes.current().groupBy("window_start", "interface").agg(
         F.count(F.when(not_blank(), 1)).alias("macs"), F.sum("entries").alias("entries"))
 
 

@@ -60,3 +60,34 @@ class SnapshotState:
         path = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
+
+
+class ChangeLog:
+    """Append-only per-batch change sets under ``root``.
+
+    Each batch writes only the rows that changed in it; the current value of
+    a key is its row from the greatest batch that wrote it.  Nothing is
+    rewritten, so a batch costs what it changed, not the size of the state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list):
+        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+
+    def current(self) -> DataFrame:
+        """The latest row of every key over all complete batches."""
+        from pyspark.sql import functions as F
+
+        done = _complete_batches(self.spark, self.root)
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        parts = [self.spark.read.schema(self.schema).parquet(p).withColumn("_batch", F.lit(b))
+                 for b, p in sorted(done.items())]
+        allrows = parts[0]
+        for p in parts[1:]:
+            allrows = allrows.unionByName(p)
+        latest = allrows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        return allrows.join(latest, [*self.key, "_batch"], "left_semi").drop("_batch")
