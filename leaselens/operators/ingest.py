@@ -87,6 +87,36 @@ def normalize_leases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _accepted(c), rejects
 
 
+def classified_rows(raw: DataFrame) -> DataFrame:
+    """Typed and raw columns of every entry, with ``rejected`` and ``reason``.
+
+    Written once (partitioned by ``rejected``), it yields both the typed
+    leases and the quarantine from a single parse; see ``split_classified``.
+    """
+    c = classify_leases(raw)
+    extra = [x for x in ("polled_at",) if x in raw.columns]
+    return c.select(
+        "seq", "poll_id", "firewall_id", "interface", *extra,
+        F.col("_mac").alias("mac"), "ip_num", F.col("_hostname").alias("hostname"),
+        "lease_time", F.lit("FW").alias("source"),
+        F.col("ip").alias("raw_ip"), F.col("mac").alias("raw_mac"),
+        F.col("hostname").alias("raw_hostname"), F.col("leasetime").alias("raw_leasetime"),
+        "reason", F.col("reason").isNotNull().alias("rejected"),
+    )
+
+
+def split_classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed leases, rejects) from ``classified_rows`` output (e.g. read back)."""
+    extra = [x for x in ("polled_at",) if x in rows.columns]
+    # a partition column reads back as text ('true'/'false'); the cast serves both
+    rejected = F.col("rejected").cast("boolean")
+    leases = rows.where(~rejected).select(*LEASE_COLUMNS, *extra)
+    rejects = rows.where(rejected).select(
+        "seq", "reason", F.col("raw_ip").alias("ip"), F.col("raw_mac").alias("mac"),
+        F.col("raw_hostname").alias("hostname"), F.col("raw_leasetime").alias("leasetime"))
+    return leases, rejects
+
+
 def newest_lease_per_mac(leases: DataFrame) -> DataFrame:
     """One lease per MAC: greatest lease time, then lowest seq.
 

@@ -95,10 +95,14 @@ def _leases(spark, tables_dir):
 
 
 def normalize_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed leases from the raw lease log; rejects are written to a quarantine."""
-    leases, rejects = _leases(spark, tables_dir)
-    _snapshot(spark, "normalize_leases", {"lease_rejects": rejects})
-    return leases
+    """Typed leases from the raw lease log; rejects are written to a quarantine.
+
+    The log is parsed once: every entry is written, partitioned by whether it
+    was rejected, and both outputs are read back from that one snapshot.
+    """
+    path = sync.write_classified(_log(spark, tables_dir), new_output_dir(spark, "normalize_leases"))
+    leases, _ = sync.read_classified(spark, path)
+    return leases.drop("polled_at")
 
 
 def lease_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,12 +37,28 @@ def export_documents(devices: DataFrame, device_groups: DataFrame, members: Data
     return export.uid_messages(logins, rosters, shards)
 
 
+def write_classified(raw: DataFrame, out_dir: str) -> str:
+    """Parse the raw entries once and write them partitioned by ``rejected``.
+
+    ``rejected=true`` is the quarantine (with the reason), ``rejected=false``
+    the typed leases.
+    """
+    path = f"{out_dir}/classified_leases"
+    ingest.classified_rows(raw).write.partitionBy("rejected").parquet(path)
+    return path
+
+
+def read_classified(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(typed leases, rejects) read back from ``write_classified`` output."""
+    return ingest.split_classified(spark.read.parquet(path))
+
+
 def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS_OF,
                shards: int = 1) -> CycleOutputs:
     """Run one cycle over ``tables`` (name -> DataFrame) and write under ``out_dir``."""
     paths = {}
-    leases, rejects = ingest.normalize_leases(tables["lease_log"])
-    paths["lease_rejects"] = write_table(rejects, table_path(out_dir, "lease_rejects"))
+    paths["classified_leases"] = write_classified(tables["lease_log"], out_dir)
+    leases, _ = read_classified(spark, paths["classified_leases"])
 
     newest = ingest.newest_lease_per_mac(leases)
     merged = ingest.merge_leases(tables["devices"], newest, tables["group_members"])

@@ -262,3 +262,16 @@ def test_response_stream_equals_batch_merge(spark):
     assert sorted(tuple(r) for r in stream.select(*cols).collect()) == \
         sorted(tuple(r) for r in batch.select(*cols).collect())
     assert stream.select("uid").distinct().count() == stream.count()
+
+
+def test_classified_snapshot_splits_into_leases_and_rejects(spark, tmp_path):
+    path = tables_dir("odd")
+    from leaselens.plans.sync import read_classified, write_classified
+
+    raw = read_table(spark, path, "lease_log")
+    written = write_classified(raw, str(tmp_path))
+    leases, rejects = read_classified(spark, written)
+    want_leases, want_rejects = ingest.normalize_leases(raw)
+    assert sorted(tuple(r) for r in leases.drop("polled_at").collect()) == \
+        sorted(tuple(r) for r in want_leases.collect())
+    assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in want_rejects.collect())
