@@ -1,5 +1,9 @@
 """The streaming jobs.
 
+Inside ``foreachBatch`` a micro-batch that feeds several writes is persisted
+for the duration of the batch (the usual idiom), so it is read and parsed
+once; a micro-batch is bounded by ``files_per_batch``.
+
 Each ``*_stream`` function starts a query over a folder of Parquet files,
 processes what is there (``trigger(availableNow=True)``) and returns the
 final result as read from the newest state snapshot.  Run on a schedule, or
@@ -107,10 +111,12 @@ def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
     base = max_key((devices, "uid"), (members, "device_uid"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        leases, rejects = ingest.normalize_leases(df)
+        rows = ingest.classified_rows(df).persist()
+        leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
             _newest_so_far(newest_state.read_before(batch_id), leases), batch_id)
+        rows.unpersist()
         merged = device_state.write(ingest.merge_leases(devices, newest, base=base), batch_id)
         if device_groups is not None:
             docs = export_documents(merged, device_groups, members, as_of)
@@ -168,10 +174,12 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
         parsed = parse_lease_responses(df)
         parsed.where(F.col("fault").isNotNull()).select("response_id", "fault").write.parquet(
             f"{work_dir}/quarantine/responses/batch={batch_id}/{_attempt()}")
-        leases, rejects = ingest.normalize_leases(response_leases(df))
+        rows = ingest.classified_rows(response_leases(df)).persist()
+        leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/entries/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
             _newest_so_far(newest_state.read_before(batch_id), leases), batch_id)
+        rows.unpersist()
         merged = _merge_with_keys(devices, newest, base)
         out = device_state.write(vendors.enrich_vendors(merged, registry), batch_id)
         if device_groups is not None:
@@ -270,11 +278,13 @@ def firewall_status_stream(spark: SparkSession, source: str, firewall_status: Da
     state = SnapshotState(spark, f"{work_dir}/latest_reports", REPORT_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        system_response_faults(df).write.parquet(
+        saved = df.persist()
+        system_response_faults(saved).write.parquet(
             f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
-        reports = read_system_responses(df)
+        reports = read_system_responses(saved)
         state.write(status.latest_report(state.read_before(batch_id).unionByName(reports)),
                     batch_id)
+        saved.unpersist()
 
     _run(_read_stream(spark, source, SCHEMAS["system_responses"], files_per_batch), batch,
          checkpoint)
