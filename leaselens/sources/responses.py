@@ -152,3 +152,16 @@ def response_files(spark, path: str, firewall_id: int | None = None,
         F.lit(interface).alias("interface"),
         F.col("value").alias("body"),
     )
+
+
+def read_leases(spark, path: str, interface: str = "all",
+                firewall_id: int | None = None) -> DataFrame:
+    """Raw lease entries from a folder of saved lease responses (one XML file each)."""
+    return read_lease_responses(response_files(spark, path, firewall_id), interface)
+
+
+def read_system_info(spark, path: str, firewall_id: int | None = None) -> DataFrame:
+    """Status rows from a folder of saved system-info responses (one XML file each)."""
+    saved = response_files(spark, path, firewall_id).select(
+        F.col("response_id").alias("report_id"), "firewall_id", "received_at", "body")
+    return read_system_responses(saved)

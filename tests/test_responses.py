@@ -106,3 +106,22 @@ def test_response_files_read_whole_documents(spark, tmp_path):
     assert sorted((r.pos, r.ip, r.mac, r.firewall_id) for r in rows) == [
         (1, "10.0.0.1", "aa:00:00:00:00:01", 3), (2, "10.0.0.2", None, 3)]
     assert [r.cause for r in responses.lease_response_faults(saved).collect()] == ["status:error"]
+
+
+def test_read_folders_of_saved_files(spark, tmp_path):
+    # Saved responses made up for the test.
+    leases = tmp_path / "leases"
+    leases.mkdir()
+    (leases / "r1.xml").write_text(
+        '<response status="success"><result><interface name="eth1"><entry><ip>10.0.0.9</ip>'
+        "<mac>AA:00:00:00:00:09</mac><hostname>cam</hostname><leasetime>Mon Mar  4 09:00:00 2024\n"
+        "</leasetime></entry></interface></result></response>")
+    system = tmp_path / "system"
+    system.mkdir()
+    (system / "s1.xml").write_text(
+        '<response status="success"><result><system><hostname>fw</hostname>'
+        "<serial>0007</serial><sw-version>11.1</sw-version></system></result></response>")
+    rows = responses.read_leases(spark, str(leases), "eth1", firewall_id=1).collect()
+    assert [(r.pos, r.mac, r.leasetime) for r in rows] == [(1, "AA:00:00:00:00:09", "Mon Mar  4 09:00:00 2024\n")]
+    info = responses.read_system_info(spark, str(system), firewall_id=1).first()
+    assert (info.hostname, info.serial, info.swversion, info.uptime) == ("fw", "0007", "11.1", None)
