@@ -32,8 +32,9 @@ def typed_rows(path, where="true"):
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
-def test_link_random_macs_matches_union_find(spark):
-    path = tables_dir(FOLDER)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_random_macs_matches_union_find(spark, folder):
+    path = tables_dir(folder)
     parent = {}
 
     def find(x):
@@ -62,8 +63,9 @@ def test_link_random_macs_matches_union_find(spark):
     assert got == want
 
 
-def test_resolve_response_ips_matches_scan(spark):
-    path = tables_dir(FOLDER)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resolve_response_ips_matches_scan(spark, folder):
+    path = tables_dir(folder)
     log = collections.defaultdict(list)
     for r in typed_rows(path):
         log[r["ip_num"]].append((r["polled_at"], r["seq"], r["mac"]))
@@ -213,8 +215,9 @@ def test_every_shard_present(spark, shards):
     assert sorted(r.shard for r in d.collect()) == list(range(shards))
 
 
-def test_refresh_firewall_status_matches_python(spark):
-    path = tables_dir(FOLDER)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_firewall_status_matches_python(spark, folder):
+    path = tables_dir(folder)
     con = duckdb.connect()
     reports = con.execute(
         f"SELECT report_id, firewall_id, received_at, body FROM '{path}/system_responses.parquet'").fetchall()

@@ -44,3 +44,31 @@ def test_static_report_pushes_filter(spark):
     df = read_table(spark, tables_dir("sf0.001"), "device_groups")
     text = plan_of(reports.list_groups(df))
     assert "PushedFilters: [IsNotNull(uid), GreaterThanOrEqual(uid,1)]" in text
+
+
+BATCH_JOBS = [
+    "login_mappings", "login_mappings_per_ip", "preview_mappings", "latest_mappings",
+    "superseded_leaks", "ip_conflicts", "duplicate_names", "newest_lease_per_mac",
+    "merge_outcomes", "enrich_vendors", "vendor_mix", "lookup_devices", "lookup_memberships",
+    "group_member_list", "member_candidates", "group_rosters", "rosters_by_name",
+    "roster_sizes", "dangling_memberships", "edit_static_devices", "rename_devices",
+    "edit_groups", "remove_members", "expire_preview", "mac_ip_history", "ip_holder_intervals",
+    "resolve_response_ips", "mac_multi_interface", "hostname_changes", "late_entries",
+    "device_presence_sessions", "active_devices_hourly", "new_devices_daily", "random_mac_share",
+    "reservation_report", "lease_renewal_gaps", "interface_pool_usage",
+    "approx_distinct_macs_daily", "approx_renewal_gap_quantiles", "approx_top_hostnames",
+    "static_export_gaps", "unnamed_active_devices",
+]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_products(spark, name):
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_of(df)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, text
+
+
+def test_registry_join_is_broadcast(spark):
+    df = jobs.enrich_vendors(spark, tables_dir("sf0.001"))
+    assert plan_of(df).count("BroadcastHashJoin") >= 3
