@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for snapshots and lineage cuts.
 
     This is the folder named by ``spark.checkpoint.dir`` (or the one set on the
-    SparkContext).  Jobs never fall back to a machine-local temporary folder: on
-    a cluster that folder would not be visible to other executors.
+    SparkContext).  Only a local-mode session (tests, a laptop) without one
+    gets a fresh temporary folder; on a cluster a machine-local folder would
+    not be visible to other executors, so the setting is required there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    ctx = spark.sparkContext
+    ctx_dir = ctx.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if ctx.master.startswith("local"):
+        ctx.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return ctx.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
     )
