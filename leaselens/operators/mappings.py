@@ -274,3 +274,27 @@ WHERE NOT {q.NAMED}
   AND d.lease_time IN (SELECT max(lease_time) FROM devices GROUP BY ip_num)
   AND (d.lease_time = {q.SENTINEL} OR {q.FRESH})
 """
+
+
+def mapping_changes(before: DataFrame, after: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What a push changes: login mappings of ``after`` against those of ``before``.
+
+    One row per device whose mapping appears ('added'), disappears
+    ('removed') or changes name or address ('changed'), with the old and new
+    name and IP.  Unchanged mappings give no row.
+    """
+    old = login_mappings(before, as_of).select(
+        "uid", F.col("name").alias("old_name"), F.col("ip").alias("old_ip"),
+        F.lit(True).alias("_old"))
+    new = login_mappings(after, as_of).select(
+        "uid", F.col("name").alias("new_name"), F.col("ip").alias("new_ip"),
+        F.lit(True).alias("_new"))
+    j = old.join(new, "uid", "full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), F.lit("added"))
+        .when(F.col("_new").isNull(), F.lit("removed"))
+        .when(~F.col("old_name").eqNullSafe(F.col("new_name"))
+              | ~F.col("old_ip").eqNullSafe(F.col("new_ip")), F.lit("changed"))
+    )
+    return j.select("uid", change.alias("change"), "old_name", "old_ip", "new_name", "new_ip") \
+        .where(F.col("change").isNotNull())

@@ -614,3 +614,13 @@ def static_export_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unnamed_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current devices the export skips because they have no name."""
     return mappings.unnamed_active_devices(_t(spark, tables_dir, "devices"), DEFAULT_AS_OF)
+
+
+def mapping_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login mappings the next push adds, removes or changes after merging the lease log."""
+    devices = _t(spark, tables_dir, "devices")
+    leases, _ = _leases(spark, tables_dir)
+    merged = ingest.merge_leases(devices, ingest.newest_lease_per_mac(leases),
+                                 _t(spark, tables_dir, "group_members"))
+    after = _snapshot(spark, "mapping_changes", {"devices": merged})["devices"]
+    return mappings.mapping_changes(devices, after, DEFAULT_AS_OF)

@@ -98,3 +98,16 @@ MERGED_LOGIN_MAPPINGS_SQL = (
     f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE} "
     + mappings.login_mappings_sql("merged_devices")
 )
+
+# Mappings the next push changes: login mappings before and after the merge.
+MAPPING_CHANGES_SQL = (
+    f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE}, "
+    f"old AS ({mappings.login_mappings_sql('devices')}), "
+    f"new AS ({mappings.login_mappings_sql('merged_devices')}) "
+    "SELECT coalesce(o.uid, n.uid) AS uid, "
+    "CASE WHEN o.uid IS NULL THEN 'added' WHEN n.uid IS NULL THEN 'removed' ELSE 'changed' END AS change, "
+    "o.name AS old_name, o.ip AS old_ip, n.name AS new_name, n.ip AS new_ip "
+    "FROM old o FULL OUTER JOIN new n ON o.uid = n.uid "
+    "WHERE o.uid IS NULL OR n.uid IS NULL "
+    "OR o.name IS DISTINCT FROM n.name OR o.ip IS DISTINCT FROM n.ip"
+)
