@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from leaselens.config import DEFAULT_AS_OF
 from leaselens.functions import fold
 from leaselens.operators import ingest, mappings, status, vendors
-from leaselens.operators.history import SESSION_GAP_SECONDS, hour_window, not_blank
+from leaselens.operators.history import SESSION_GAP_SECONDS, not_blank
 from leaselens.operators.keys import assign_new_keys, max_key
 from leaselens.operators.sequences import sessions
 from leaselens.plans.sync import export_documents

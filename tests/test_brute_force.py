@@ -11,7 +11,7 @@ from urllib.parse import unquote_plus
 import duckdb
 import pytest
 
-from leaselens.operators import approx, components, export, groups, ingest, mappings
+from leaselens.operators import components, export, groups, ingest, mappings
 from leaselens.plans import jobs
 from leaselens.sources.tables import read_table
 
