@@ -234,3 +234,30 @@ def test_validate_device_changes(spark):
     assert got == [(1, "add_static", False, "bad_name"), (2, "add_static", False, "bad_ip"),
                    (3, "edit_static", False, "no_uid"), (4, "rename", True, None),
                    (5, "add_static", True, None)]
+
+
+def test_candidates_ignore_memberships_without_device(spark, devices, members):
+    extra = spark.createDataFrame([(50, None, 1)], SCHEMAS["group_members"])
+    got = groups.member_candidates(devices, members.unionByName(extra), [1]).collect()
+    assert sorted(r.uid for r in got) == [2, 4, 6, 7, 9, 10, 11, 12, 13]
+
+
+def test_guarded_delete_cascades_even_when_guard_misses(spark, devices, members):
+    # delete requests made up for the test: uid 3 with a wrong host name,
+    # uid 1 with the right one (case and trailing blanks ignored)
+    rows = [(1, "delete_dhcp", 3, None, None, "not-phone", dt.datetime(2024, 3, 31)),
+            (2, "delete_dhcp", 1, None, None, "LAPTOP  ", dt.datetime(2024, 3, 31))]
+    ch = spark.createDataFrame(rows, SCHEMAS["device_changes"])
+    removed, devs, mems = changes.delete_dhcp_devices(devices, members, ch)
+    got = sorted((r.kind, r.uid) for r in removed.collect())
+    assert got == [("device", 1), ("membership", 1), ("membership", 2), ("membership", 3)]
+    assert devs.count() == 12 and mems.count() == 5
+
+
+def test_static_delete_needs_name_and_address(spark, devices, members):
+    rows = [(1, "delete_static", 9, "NAS", " 10.0.0.40 ", None, dt.datetime(2024, 3, 31)),
+            (2, "delete_static", 13, "Porch", "10.0.0.1", None, dt.datetime(2024, 3, 31))]
+    ch = spark.createDataFrame(rows, SCHEMAS["device_changes"])
+    removed, _, _ = changes.delete_static_devices(devices, members, ch)
+    got = sorted((r.kind, r.uid) for r in removed.collect())
+    assert got == [("device", 9), ("membership", 7)]
