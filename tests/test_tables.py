@@ -23,3 +23,10 @@ def test_round_trip_all_tables(spark, tmp_path):
 def test_absent_table_loads_empty(spark, tmp_path):
     df = read_table(spark, str(tmp_path), "devices")
     assert df.count() == 0 and df.schema == SCHEMAS["devices"]
+
+
+def test_command_line_lists_every_job():
+    from leaselens.__main__ import job_names
+
+    names = job_names()
+    assert "login_mappings" in names and "sync_cycle" in names and len(names) >= 81
