@@ -1,7 +1,8 @@
 """Run one named job from the command line.
 
     python -m leaselens JOB TABLES_DIR [--out PATH] [--show N]
-    spark-submit --conf spark.checkpoint.dir=... -m leaselens ...
+    spark-submit --py-files leaselens.zip --conf spark.checkpoint.dir=... \
+        leaselens/__main__.py JOB TABLES_DIR
 
 With ``--out`` the result is written there as Parquet (a new folder);
 otherwise the first ``--show`` rows are printed.  ``--list`` prints the job
