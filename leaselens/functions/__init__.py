@@ -13,10 +13,12 @@ from leaselens.functions.columns import (
     strip_ws,
     ts_literal,
     valid_ip_text,
+    wall_day,
+    wall_hour,
 )
 
 __all__ = [
     "fold", "ip_from_text", "ip_text", "is_named", "is_reserved",
     "lease_time_from_text", "mac_hex", "name_of", "sentinel", "strip_ws",
-    "ts_literal", "valid_ip_text",
+    "ts_literal", "valid_ip_text", "wall_day", "wall_hour",
 ]

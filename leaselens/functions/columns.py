@@ -22,6 +22,15 @@ _LEASE_TIME = r"^\S+ [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-5][0-9] [0-9]{4
 
 _WS = " \t\n\r\u000b\u000c"
 
+# English month abbreviations in calendar order, as the firewall writes them.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
+          "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _month_number() -> Column:
+    return F.create_map(*[x for i, m in enumerate(MONTHS)
+                          for x in (F.lit(m.lower()), F.lit(f"{i + 1:02d}"))])
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -91,12 +100,26 @@ def lease_time_from_text(c) -> Column:
     empty text) gives NULL; callers decide what NULL input means.
     """
     t = F.regexp_replace(strip_ws(c), r"\s+", " ")
-    # The text after the weekday ("Mar 4 09:00:00 2024") is read with a
-    # datetime pattern; try_to_timestamp gives NULL for impossible dates.  The
-    # instant is read and converted back in the session time zone, so the
-    # wall-clock value is kept (sessions run in UTC, the firewall's zone).
-    stamp = F.try_to_timestamp(F.substring_index(t, " ", -4), F.lit("MMM d HH:mm:ss yyyy"))
-    return F.when(t.rlike(_LEASE_TIME), stamp.cast("timestamp_ntz"))
+    p = F.split(t, " ", 5)
+    month = F.element_at(_month_number(), F.lower(F.get(p, 1)))
+    # ISO text cast to TIMESTAMP_NTZ: no time zone is involved, so a wall-clock
+    # time is kept exactly in any session zone; try_cast gives NULL for
+    # impossible dates such as Feb 30.
+    iso = F.concat(F.get(p, 4), F.lit("-"), month, F.lit("-"), F.lpad(F.get(p, 2), 2, "0"),
+                   F.lit(" "), F.get(p, 3))
+    return F.when(t.rlike(_LEASE_TIME), iso.try_cast("timestamp_ntz"))
+
+
+def wall_hour(c) -> Column:
+    """Start of the wall-clock hour of a TIMESTAMP_NTZ (no time zone involved)."""
+    ts = _col(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def wall_day(c) -> Column:
+    """Midnight of the wall-clock day of a TIMESTAMP_NTZ, as TIMESTAMP_NTZ."""
+    return F.to_date(_col(c)).cast("timestamp_ntz")
 
 
 def name_of(display_name="display_name", hostname="hostname") -> Column:

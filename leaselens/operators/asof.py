@@ -21,9 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaselens.functions import wall_day
+
 
 def _day(ts):
-    return F.date_trunc("day", F.col(ts)).cast("timestamp_ntz")
+    return wall_day(ts)
 
 
 def latest_before(entries: DataFrame, log: DataFrame, key: str = "ip_num",

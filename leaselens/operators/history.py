@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselens.functions import fold, ip_text, is_reserved
+from leaselens.functions import fold, ip_text, is_reserved, wall_hour
 from leaselens.operators import sequences
 from leaselens.operators.ingest import TYPED_LEASES_CTE
 
@@ -101,7 +101,8 @@ def device_presence_sessions(leases: DataFrame, gap_seconds: int = SESSION_GAP_S
 
 
 def hour_window(ts="polled_at"):
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    """Start of the wall-clock hour (independent of the session time zone)."""
+    return wall_hour(ts)
 
 
 def active_devices_hourly(leases: DataFrame) -> DataFrame:

@@ -19,12 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaselens.functions import wall_day, wall_hour
+
 DEFAULT_CHUNK = "hour"
 
 
 def time_chunk(ts: str, unit: str = DEFAULT_CHUNK) -> Column:
-    """Chunk id of a timestamp: its start truncated to ``unit``."""
-    return F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz")
+    """Chunk id of a timestamp: the start of its wall-clock hour or day."""
+    if unit == "hour":
+        return wall_hour(ts)
+    if unit == "day":
+        return wall_day(ts)
+    raise ValueError(f"chunk unit must be 'hour' or 'day', not {unit!r}")
 
 
 def _distinct_in_chunks(df: DataFrame, key: str, chunk: Column, seq: str) -> DataFrame:

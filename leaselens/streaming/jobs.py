@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from leaselens.config import DEFAULT_AS_OF
 from leaselens.functions import fold
 from leaselens.operators import ingest, mappings, status, vendors
-from leaselens.operators.history import SESSION_GAP_SECONDS, not_blank
+from leaselens.operators.history import SESSION_GAP_SECONDS, hour_window, not_blank
 from leaselens.operators.keys import assign_new_keys, max_key
 from leaselens.operators.sequences import sessions
 from leaselens.plans.sync import export_documents
@@ -52,6 +52,7 @@ NEWEST_SCHEMA = T.StructType([
     T.StructField("firewall_id", T.LongType()),
 ])
 HOURLY_SCHEMA = T.StructType([
+    T.StructField("event_hour", T.TimestampType()),
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("interface", T.StringType()),
     T.StructField("mac", T.StringType()), T.StructField("entries", T.LongType()),
 ])
@@ -217,20 +218,25 @@ def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str
     emits only the counts it changed, which are appended to a change log.
     """
     changes = ChangeLog(spark, f"{work_dir}/hourly_changes", HOURLY_SCHEMA,
-                        ["window_start", "interface", "mac"])
+                        ["event_hour", "window_start", "interface", "mac"])
     rows = ingest.typed_leases(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch))
+    # The event-time window lets the state store evict old hours; the
+    # wall-clock hour (no time zone) is what the counts are reported by.
     counts = (
         _once_per_seq(rows, keep_event_time=True)
-        .groupBy(F.window("_event_time", "1 hour"), "interface", "mac")
+        .groupBy(F.window("_event_time", "1 hour"), hour_window().alias("window_start"),
+                 "interface", "mac")
         .agg(F.count("*").alias("entries"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+        .select(F.col("window.start").alias("event_hour"), "window_start",
                 "interface", "mac", "entries")
     )
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return changes.current().groupBy("window_start", "interface").agg(
+    per_mac = changes.current().groupBy("window_start", "interface", "mac").agg(
+        F.sum("entries").alias("entries"))
+    return per_mac.groupBy("window_start", "interface").agg(
         F.count(F.when(not_blank(), 1)).alias("macs"), F.sum("entries").alias("entries"))
 
 

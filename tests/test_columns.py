@@ -54,3 +54,18 @@ def test_mac_hex(spark):
     assert one(spark, mac_hex("v"), "0e:ff:a0:00:00:01 ") == "0EFFA0000001"
     assert one(spark, mac_hex("v"), "blank") is None
     assert one(spark, F.col("v"), "x") == "x"
+
+
+def test_wall_clock_kept_in_any_session_zone(spark):
+    from leaselens.functions import wall_hour
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York (clocks jump forward)
+        df = spark.createDataFrame([("Sun Mar 10 02:30:00 2024",)], "v string")
+        r = df.select(lease_time_from_text("v").alias("t")).select(
+            "t", wall_hour("t").alias("h")).first()
+        assert (r.t, r.h) == (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 0))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
