@@ -17,8 +17,8 @@ from leaselens.config import SENTINEL, as_of_text
 _OCTET = r"([01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
 _IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
-# weekday, month, day, HH:MM:SS, four-digit year, after white space is collapsed
-_LEASE_TIME = r"^\S+ [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-5][0-9] [0-9]{4}$"
+# weekday, month, day, HH:MM:SS and four-digit year, separated by white space
+_LEASE_TIME = r"^\S+\s+[A-Za-z]{3}\s+[0-9]{1,2}\s+[0-9]{2}:[0-9]{2}:[0-5][0-9]\s+[0-9]{4}$"
 
 _WS = " \t\n\r\u000b\u000c"
 
@@ -27,11 +27,6 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def _month_number() -> Column:
-    return F.create_map(*[x for i, m in enumerate(MONTHS)
-                          for x in (F.lit(m.lower()), F.lit(f"{i + 1:02d}"))])
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -99,14 +94,14 @@ def lease_time_from_text(c) -> Column:
     one.  The weekday is not checked.  Unreadable text (junk, impossible dates,
     empty text) gives NULL; callers decide what NULL input means.
     """
-    t = F.regexp_replace(strip_ws(c), r"\s+", " ")
-    p = F.split(t, " ", 5)
-    month = F.element_at(_month_number(), F.lower(F.get(p, 1)))
+    t = strip_ws(c)
+    p = F.split(t, r"\s+", 5)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.initcap(F.get(p, 1)))
     # ISO text cast to TIMESTAMP_NTZ: no time zone is involved, so a wall-clock
     # time is kept exactly in any session zone; try_cast gives NULL for
     # impossible dates such as Feb 30.
-    iso = F.concat(F.get(p, 4), F.lit("-"), month, F.lit("-"), F.lpad(F.get(p, 2), 2, "0"),
-                   F.lit(" "), F.get(p, 3))
+    iso = F.concat(F.get(p, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+                   F.lpad(F.get(p, 2), 2, "0"), F.lit(" "), F.get(p, 3))
     return F.when(t.rlike(_LEASE_TIME), iso.try_cast("timestamp_ntz"))
 
 
