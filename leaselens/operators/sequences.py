@@ -111,7 +111,7 @@ def sessions(df: DataFrame, key: str, gap_seconds: int, ts: str = "polled_at",
 
 
 def earlier_maximum(df: DataFrame, key: str, value: str, seq: str = "seq",
-                    chunk_size: int = 1_000_000) -> DataFrame:
+                    chunk_size: int = 100_000) -> DataFrame:
     """Each row with ``_earlier_max``: the greatest ``value`` among rows of the
     same key with a smaller ``seq`` (NULL when there is none).
 

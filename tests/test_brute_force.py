@@ -278,3 +278,20 @@ def test_classified_snapshot_splits_into_leases_and_rejects(spark, tmp_path):
     assert sorted(tuple(r) for r in leases.drop("polled_at").collect()) == \
         sorted(tuple(r) for r in want_leases.collect())
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in want_rejects.collect())
+
+
+def test_chunk_stitching_does_not_change_results(spark):
+    from leaselens.operators import sequences
+
+    leases = ingest.typed_leases(read_table(spark, tables_dir(FOLDER), "lease_log"))
+    one = sequences.earlier_maximum(leases, "mac", "polled_at", chunk_size=10 ** 12)
+    many = sequences.earlier_maximum(leases, "mac", "polled_at", chunk_size=997)
+    cols = ["seq", "mac", "polled_at", "_earlier_max"]
+    assert sorted(tuple(r) for r in one.select(*cols).collect()) == \
+        sorted(tuple(r) for r in many.select(*cols).collect())
+    hours = sequences.runs(leases, "mac", "ip_num", chunk_unit="hour")
+    days = sequences.runs(leases, "mac", "ip_num", chunk_unit="day")
+    assert sorted(tuple(r) for r in hours.collect()) == sorted(tuple(r) for r in days.collect())
+    s_hour = sequences.sessions(leases, "mac", 7200, chunk_unit="hour")
+    s_day = sequences.sessions(leases, "mac", 7200, chunk_unit="day")
+    assert sorted(tuple(r) for r in s_hour.collect()) == sorted(tuple(r) for r in s_day.collect())
