@@ -216,6 +216,7 @@ def test_merge_is_idempotent(spark, devices):
 # ------------------------------------------------------------ change cases
 
 def test_rename_to_empty_counts_as_named(spark, devices):
+    # a rename submission made up for the test
     ch = spark.createDataFrame([(1, "rename", 5, "", None, None, dt.datetime(2024, 3, 31))],
                                SCHEMAS["device_changes"])
     out = changes.rename_devices(devices, ch)
@@ -223,6 +224,7 @@ def test_rename_to_empty_counts_as_named(spark, devices):
 
 
 def test_validate_device_changes(spark):
+    # form submissions made up for the test
     rows = [(1, "add_static", None, "x" * 51, "10.0.0.1", None),   # name too long
             (2, "add_static", None, "ok", "10.0.0.300", None),     # bad address
             (3, "edit_static", None, "", "bad", None),             # uid checked first
@@ -237,6 +239,7 @@ def test_validate_device_changes(spark):
 
 
 def test_candidates_ignore_memberships_without_device(spark, devices, members):
+    # a membership without a device, made up for the test
     extra = spark.createDataFrame([(50, None, 1)], SCHEMAS["group_members"])
     got = groups.member_candidates(devices, members.unionByName(extra), [1]).collect()
     assert sorted(r.uid for r in got) == [2, 4, 6, 7, 9, 10, 11, 12, 13]
@@ -255,6 +258,7 @@ def test_guarded_delete_cascades_even_when_guard_misses(spark, devices, members)
 
 
 def test_static_delete_needs_name_and_address(spark, devices, members):
+    # delete requests made up for the test
     rows = [(1, "delete_static", 9, "NAS", " 10.0.0.40 ", None, dt.datetime(2024, 3, 31)),
             (2, "delete_static", 13, "Porch", "10.0.0.1", None, dt.datetime(2024, 3, 31))]
     ch = spark.createDataFrame(rows, SCHEMAS["device_changes"])
