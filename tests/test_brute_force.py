@@ -197,7 +197,7 @@ def test_made_up_names_are_escaped(spark):
 
 
 def test_components_on_a_chain(spark):
-    # A chain a-b-c-d through host names h1..h3, and a lone pair e-f.
+    # Edges made up for the test: a chain a-b-c-d through h1..h3, a lone pair e-f.
     edges = spark.createDataFrame(
         [("d", "h3"), ("c", "h3"), ("c", "h2"), ("b", "h2"), ("b", "h1"), ("a", "h1"),
          ("e", "h9"), ("f", "h9")], "mac string, host string")
