@@ -295,3 +295,13 @@ def test_chunk_stitching_does_not_change_results(spark):
     s_hour = sequences.sessions(leases, "mac", 7200, chunk_unit="hour")
     s_day = sequences.sessions(leases, "mac", 7200, chunk_unit="day")
     assert sorted(tuple(r) for r in s_hour.collect()) == sorted(tuple(r) for r in s_day.collect())
+
+
+def test_write_uid_messages_round_trip(spark, tmp_path):
+    docs = jobs.export_update_documents(spark, tables_dir(FOLDER))
+    plain = export.write_uid_messages(docs, str(tmp_path / "docs"))
+    encoded = export.write_uid_messages(docs, str(tmp_path / "bodies"), encode=True)
+    doc = spark.read.text(plain).first().value
+    body = spark.read.text(encoded).first().value
+    assert doc == docs.first().document
+    assert unquote_plus(body[len("type=user-id&cmd="):]) == doc
