@@ -68,10 +68,28 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField(f.name, T.StringType()) for f in STATUS_SCHEMA.fields[2:]])
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None = None):
+    """Start a query whose state has ``state_partitions`` partitions.
+
+    A streaming query runs on a copy of the session taken when it starts, and
+    its stateful operators keep the shuffle-partition count of that moment
+    (recorded in the checkpoint, so a restart keeps it).  The count defaults
+    to the cluster's parallelism instead of the session's batch setting; the
+    session's own setting is restored right after the start.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    _start(stream.sparkSession, writer).awaitTermination()
 
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -230,10 +248,10 @@ def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str
         .select(F.col("window.start").alias("event_hour"), "window_start",
                 "interface", "mac", "entries")
     )
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    _start(spark, writer).awaitTermination()
     per_mac = changes.current().groupBy("window_start", "interface", "mac").agg(
         F.sum("entries").alias("entries"))
     return per_mac.groupBy("window_start", "interface").agg(
