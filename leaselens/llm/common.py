@@ -51,3 +51,26 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return (docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """id and label (the smallest id connected to it) from undirected edges (a, b).
+
+    Every round takes the smallest label among the neighbours and then the
+    label of that label, so long chains halve.  Labels are stored each round;
+    nothing but a count of changes reaches the driver.
+    """
+    edges = edges.where("a is not null and b is not null and a <> b")
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "id")
+    while True:
+        labels = stored(labels, "labels")
+        near = (both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("label").alias("near")))
+        step = (labels.join(near, labels["id"] == near["a"])
+                .select("id", F.col("label").alias("old"), F.least("label", "near").alias("to")))
+        target = labels.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
+        step = stored(step.join(target, step["to"] == target["t_id"], "left")
+                      .select("id", "old", F.least("to", "t_label").alias("label")), "labels")
+        labels = step.select("id", "label")
+        if not step.where("label <> old").take(1):
+            return labels
