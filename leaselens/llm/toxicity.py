@@ -150,9 +150,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows whose score reaches one half; columns unchanged."""
-    model = train(docs, labels.where(fold("doc_id", 5) != 0), **options)
+def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, **options) -> DataFrame:
+    """``docs`` without the rows whose score reaches one half; columns unchanged.
+
+    The labels may belong to the documents of another table, ``labelled``.
+    """
+    model = train(docs if labelled is None else labelled, labels.where(fold("doc_id", 5) != 0), **options)
     return docs.where(model.column("text") < 0.5)
 
 
