@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from leaselens.llm.common import keep_matching, read, stored
 
 BUCKET_KEYS = 500_000
+#: Keys of chains that may be sent to every task: 16 bytes each.
+SENT_KEYS = 1_000_000
 KEY_BITS = 64
 
 
@@ -31,7 +33,8 @@ def normalised(text: Column | str) -> Column:
 
 def prefix(key: Column | str, depth: int) -> Column:
     """The first ``depth`` bits of a key as a number."""
-    return F.shiftrightunsigned(key, KEY_BITS - depth) if depth else F.lit(0).cast("long")
+    half = KEY_BITS // 2  # in two steps, since a shift by all 64 bits would change nothing
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, half), half - depth)
 
 
 def directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, int]:
@@ -74,12 +77,18 @@ def build_index(docs: DataFrame, key: Column | None = None,
 
 
 def duplicate_groups(docs: DataFrame, index: DataFrame, key: Column | None = None) -> DataFrame:
-    """text_sha256, key, keep_id and group_size of every text that occurs more than once."""
-    chains = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    """text_sha256, key, keep_id and group_size of every text that occurs more than once.
+
+    While the keys of chains are few, every task gets them and passes over all
+    other texts; beyond that bound all texts are grouped.  Either way copies are
+    counted before they are shuffled.
+    """
+    chains = stored(index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "text_chains")
     text = docs.select("doc_id", normalised("text").alias("norm"))
     text = text.withColumn("key", F.xxhash64("norm") if key is None else key)
-    return (text.join(chains.hint("shuffle_hash"), "key", "left_semi")
-            .groupBy("key", "norm").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    if chains.count() <= SENT_KEYS:
+        text = text.join(F.broadcast(chains), "key", "left_semi")
+    return (text.groupBy("key", "norm").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
             .where("group_size > 1")
             .select("key", F.sha2(F.encode("norm", "UTF-8"), 256).alias("text_sha256"), "keep_id", "group_size"))
 
