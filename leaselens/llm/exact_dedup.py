@@ -73,7 +73,7 @@ def build_index(docs: DataFrame, key: Column | None = None,
     slots, depth = directory(entries.select("key").distinct(), bucket_keys)
     slots = slots.select("slot", F.struct("depth", "bucket").alias("bucket"))  # one row per half-full task
     placed = entries.withColumn("slot", prefix("key", depth)).join(F.broadcast(slots), "slot").drop("slot")
-    return stored(placed.repartitionByRange("key").sortWithinPartitions("key"), "text_index")
+    return stored(placed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id"), "text_index")
 
 
 def duplicate_groups(docs: DataFrame, index: DataFrame, key: Column | None = None) -> DataFrame:
