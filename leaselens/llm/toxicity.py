@@ -62,7 +62,7 @@ def ftrl(texts: list[str], labels: np.ndarray, *, bits: int = BITS, epochs: int
     would only memorise single rows and are left out.
     """
     memo = WordHashes()
-    rows = [np.unique(features(t, memo, bits)) for t in texts]
+    rows = [np.unique(features(t, memo, bits)).astype(np.int32) for t in texts]
     seen = np.zeros(1 << bits, np.int32)
     for idx in rows:
         seen[idx] += 1
