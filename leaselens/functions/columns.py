@@ -15,10 +15,10 @@ from leaselens.config import SENTINEL, as_of_text
 
 # one decimal octet 0-255 written with 1 to 3 digits
 _OCTET = r"([01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 # weekday, month, day, HH:MM:SS and four-digit year, separated by white space
-_LEASE_TIME = r"^\S+\s+[A-Za-z]{3}\s+[0-9]{1,2}\s+[0-9]{2}:[0-9]{2}:[0-5][0-9]\s+[0-9]{4}$"
+_LEASE_TIME = r"^\S+\s+[A-Za-z]{3}\s+[0-9]{1,2}\s+[0-9]{2}:[0-9]{2}:[0-5][0-9]\s+[0-9]{4}\z"
 
 _WS = " \t\n\r\u000b\u000c"
 
@@ -69,7 +69,7 @@ def ip_from_text(c) -> Column:
     parts = F.split(t, r"\.")
     num = F.lit(0).cast("long")
     for i, weight in enumerate((16777216, 65536, 256, 1)):
-        num = num + F.get(parts, i).cast("long") * F.lit(weight)
+        num = num + F.get(parts, i).try_cast("long") * F.lit(weight)
     return F.when(F.coalesce(t.rlike(_IPV4), F.lit(False)), num)
 
 

@@ -51,7 +51,6 @@ def group_change_reason(action="action"):
     return (
         F.when((a == F.lit("add")) & ~_name_ok(F.col("group_name")), F.lit("bad_name"))
         .when(a.isin("edit", "delete") & F.col("uid").isNull(), F.lit("no_uid"))
-        .when(~a.isin("add", "edit", "delete"), F.lit("bad_action"))
     )
 
 

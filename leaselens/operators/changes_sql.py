@@ -39,7 +39,6 @@ END"""
 GROUP_REASON = f"""CASE
   WHEN action = 'add' AND NOT {_name_ok('group_name')} THEN 'bad_name'
   WHEN action IN ('edit', 'delete') AND uid IS NULL THEN 'no_uid'
-  WHEN action NOT IN ('add', 'edit', 'delete') THEN 'bad_action'
 END"""
 
 VALIDATE_DEVICE_CHANGES_SQL = f"""

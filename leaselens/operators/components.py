@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.config import shared_dir
+
 CHECKPOINT_EVERY = 4
 
 
@@ -37,9 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lease log; each round's labels are fully materialised by the count that
     decides whether another round is needed.
     """
+    shared_dir(edges.sparkSession)  # makes sure that checkpoint() has a folder
     edges = edges.checkpoint()
     labels = edges.select("mac").distinct().withColumn("label", F.col("mac"))
-    step = 0
+    kept, step = labels, 0
     while True:
         step += 1
         host_min = edges.join(labels, "mac").groupBy("host").agg(F.min("label").alias("hl"))
@@ -53,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # between checkpoints the labels are cached (and recomputable).
         new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
         moved = new.where("_moved").count()
-        labels.unpersist()
+        kept.unpersist()
+        kept = new
         labels = new.select("mac", "label")
         if moved == 0:
             return labels

@@ -153,34 +153,26 @@ def merge_leases(devices: DataFrame, newest: DataFrame,
     (``base``, computed from both when not given).
     """
     j = _matched(devices, newest)
-    newer = F.coalesce(F.col("_lease_time") > F.col("lease_time"), F.lit(False))
-    existing = j.where(F.col("uid").isNotNull()).select(
-        "uid", "mac", "vendor",
-        F.when(newer, F.col("_ip_num")).otherwise(F.col("ip_num")).alias("ip_num"),
-        F.when(newer, F.col("_hostname")).otherwise(F.col("hostname")).alias("hostname"),
-        "display_name",
-        F.when(newer, F.col("_lease_time")).otherwise(F.col("lease_time")).alias("lease_time"),
-        "source",
-    )
-    # devices.uid is never NULL, so a NULL uid marks a lease with no device.
-    fresh = j.where(F.col("uid").isNull()).select(
-        F.col("_key").alias("mac"), F.col("_seq").alias("seq"),
-        F.col("_ip_num").alias("ip_num"), F.col("_hostname").alias("hostname"),
-        F.col("_lease_time").alias("lease_time"),
-    )
     if base is None:
         refs = [(devices, "uid")]
         if members is not None:
             refs.append((members, "device_uid"))
         base = max_key(*refs)
+    # devices.uid is never NULL, so a NULL uid marks a lease with no device.
+    new = F.col("uid").isNull()
+    take = new | F.coalesce(F.col("_lease_time") > F.col("lease_time"), F.lit(False))
+
+    def newest_of(name: str):
+        return F.when(take, F.col(f"_{name}")).otherwise(F.col(name)).alias(name)
+
     # The chosen lease's seq is unique per MAC, so base + seq is a new,
     # deterministic key that needs no extra shuffle to number the rows.
-    inserted = fresh.select(
-        (F.lit(base) + F.col("seq")).alias("uid"), "mac", F.lit(None).cast("string").alias("vendor"), "ip_num", "hostname",
-        F.lit(None).cast("string").alias("display_name"), "lease_time",
-        F.lit("FW").alias("source"),
+    return j.select(
+        F.coalesce("uid", F.lit(base) + F.col("_seq")).alias("uid"),
+        F.when(new, F.col("_key")).otherwise(F.col("mac")).alias("mac"), "vendor",
+        newest_of("ip_num"), newest_of("hostname"), "display_name", newest_of("lease_time"),
+        F.when(new, F.lit("FW")).otherwise(F.col("source")).alias("source"),
     )
-    return existing.unionByName(inserted).select(*DEVICE_COLUMNS)
 
 
 def merge_outcomes(devices: DataFrame, newest: DataFrame) -> DataFrame:

@@ -100,8 +100,9 @@ def normalize_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
     The log is parsed once: every entry is written, partitioned by whether it
     was rejected, and both outputs are read back from that one snapshot.
     """
-    path = sync.write_classified(_log(spark, tables_dir), new_output_dir(spark, "normalize_leases"))
-    leases, _ = sync.read_classified(spark, path)
+    raw = _log(spark, tables_dir)
+    path = sync.write_classified(raw, new_output_dir(spark, "normalize_leases"))
+    leases, _ = sync.read_classified(spark, path, raw)
     return leases.drop("polled_at")
 
 
@@ -584,16 +585,20 @@ def sync_stream_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_active_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct devices per interface, counted as the lease log streams in."""
-    src, work, cp = _stream_dirs(spark, "stream_active_devices_hourly",
-                                 _t(spark, tables_dir, "lease_log"), "seq")
-    return streams.active_devices_hourly_stream(spark, src, work, cp)
+    root = new_output_dir(spark, "stream_active_devices_hourly")
+    return replay.replay_ranges(
+        _t(spark, tables_dir, "lease_log"), "seq", f"{root}/source",
+        lambda: streams.active_devices_hourly_stream(spark, f"{root}/source", f"{root}/work",
+                             f"{root}/checkpoint"))
 
 
 def stream_presence_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence sessions per MAC, kept as the lease log streams in."""
-    src, work, cp = _stream_dirs(spark, "stream_presence_sessions",
-                                 _t(spark, tables_dir, "lease_log"), "seq")
-    return streams.presence_sessions_stream(spark, src, work, cp)
+    root = new_output_dir(spark, "stream_presence_sessions")
+    return replay.replay_ranges(
+        _t(spark, tables_dir, "lease_log"), "seq", f"{root}/source",
+        lambda: streams.presence_sessions_stream(spark, f"{root}/source", f"{root}/work",
+                             f"{root}/checkpoint"))
 
 
 def stream_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def write_classified(raw: DataFrame, out_dir: str) -> str:
     return path
 
 
-def read_classified(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(typed leases, rejects) read back from ``write_classified`` output."""
-    return ingest.split_classified(spark.read.parquet(path))
+def read_classified(spark: SparkSession, path: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed leases, rejects) of the entries ``raw``, read back from ``write_classified`` output."""
+    return ingest.split_classified(spark.read.schema(ingest.classified_rows(raw).schema).parquet(path))
 
 
 def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS_OF,
@@ -58,7 +58,7 @@ def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS
     """Run one cycle over ``tables`` (name -> DataFrame) and write under ``out_dir``."""
     paths = {}
     paths["classified_leases"] = write_classified(tables["lease_log"], out_dir)
-    leases, _ = read_classified(spark, paths["classified_leases"])
+    leases, _ = read_classified(spark, paths["classified_leases"], tables["lease_log"])
 
     newest = ingest.newest_lease_per_mac(leases)
     merged = ingest.merge_leases(tables["devices"], newest, tables["group_members"])

@@ -56,8 +56,13 @@ RAW_ENTRY_COLUMNS = ["response_id", "pos", "firewall_id", "interface", "ip", "ma
                      "hostname", "leasetime"]
 
 
+# After the root element only white space, comments and instructions may follow.
+_AFTER_ROOT = r"(?s)</response\s*>(?:\s|<!--(?:(?!-->).)*+-->|<\?(?:(?!\?>).)*+\?>)*+[^\s]"
+
+
 def _parsed(df: DataFrame, schema: T.StructType, keep) -> DataFrame:
-    return df.select(*keep, F.from_xml("body", schema, XML_OPTIONS).alias("x"))
+    x = F.from_xml("body", schema, XML_OPTIONS)
+    return df.select(*keep, F.when(~F.rlike("body", F.lit(_AFTER_ROOT)), x).alias("x"))
 
 
 def _fault(x) -> F.Column:

@@ -43,7 +43,8 @@ from leaselens.sources.responses import (
 from leaselens.sources.tables import DEVICES, SCHEMAS
 from leaselens.streaming.state import ChangeLog, SnapshotState
 
-LATE_TOLERANCE = "10 days"
+# a little above the ten days that entries may be late, so that the last moment counts
+LATE_TOLERANCE = "11 days"
 
 NEWEST_SCHEMA = T.StructType([
     T.StructField("mac", T.StringType()), T.StructField("seq", T.LongType()),
@@ -93,9 +94,16 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                 files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+                 files_per_batch: int | None) -> DataFrame:
+    """A file stream; without ``files_per_batch`` a micro-batch takes every new file.
+
+    Streams with a watermark need that: files of one arrival range are in no
+    order, and the watermark of one must not drop the rows of the next.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _once_per_seq(rows: DataFrame, keep_event_time: bool = False) -> DataFrame:
@@ -160,16 +168,20 @@ def _attempt() -> str:
     return uuid.uuid4().hex
 
 
-# A response entry's arrival order is (response_id, pos); one body is one row
-# (at most 2 GB), so pos is far below 2**32 and this packing is exact.
-_POS_BITS = 32
+# A response entry's arrival order is (response_id, pos).  One body is one row
+# (at most 2 GB), so pos is below 2**32, and a decimal holds both for any id.
+_POSITIONS = 2 ** 32
+_ARRIVAL = T.DecimalType(38, 0)
+RESPONSE_NEWEST_SCHEMA = T.StructType([
+    T.StructField(f.name, _ARRIVAL if f.name == "seq" else f.dataType) for f in NEWEST_SCHEMA.fields])
 
 
 def response_leases(responses: DataFrame) -> DataFrame:
     """Raw lease rows from responses, with ``seq`` standing for (response_id, pos)."""
     entries = read_lease_responses(responses)
     return entries.select(
-        (F.col("response_id") * F.lit(2 ** _POS_BITS) + F.col("pos")).alias("seq"),
+        (F.col("response_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)")
+         + F.col("pos")).cast(_ARRIVAL).alias("seq"),
         F.lit(None).cast("long").alias("poll_id"), "firewall_id", "interface",
         "ip", "mac", "hostname", "leasetime")
 
@@ -185,7 +197,7 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
     table, vendors are filled, and a devices snapshot and an update document
     are written.
     """
-    newest_state = SnapshotState(spark, f"{work_dir}/newest", NEWEST_SCHEMA)
+    newest_state = SnapshotState(spark, f"{work_dir}/newest", RESPONSE_NEWEST_SCHEMA)
     device_state = SnapshotState(spark, f"{work_dir}/devices", DEVICES)
     base = max_key((devices, "uid"), (members, "device_uid"))
 
@@ -217,9 +229,10 @@ def _merge_with_keys(devices: DataFrame, newest: DataFrame, base: int) -> DataFr
     devices are numbered in that order instead.
     """
     known = devices.select(fold("mac").alias("mac")).distinct()
+    matched = newest.join(known, "mac", "left_semi").withColumn("seq", F.lit(0).cast("long"))
     fresh = newest.join(known, "mac", "left_anti")
     keyed = assign_new_keys(fresh, base, ["seq", "mac"])
-    merged = ingest.merge_leases(devices, newest.join(known, "mac", "left_semi"), base=base)
+    merged = ingest.merge_leases(devices, matched, base=base)
     inserted = keyed.select(
         "uid", "mac", F.lit(None).cast("string").alias("vendor"), "ip_num", "hostname",
         F.lit(None).cast("string").alias("display_name"), "lease_time",
@@ -228,7 +241,7 @@ def _merge_with_keys(devices: DataFrame, newest: DataFrame, base: int) -> DataFr
 
 
 def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str,
-                                 checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                                 checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Live hourly distinct devices per interface; returns the final counts.
 
     Spark's state store keeps the row count per (hour, interface, MAC) of a
@@ -274,7 +287,7 @@ def merge_sessions(sess: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
 
 def presence_sessions_stream(spark: SparkSession, source: str, work_dir: str,
-                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                             checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Live presence sessions per MAC; late entries merge or split sessions."""
     state = SnapshotState(spark, f"{work_dir}/sessions", SESSION_SCHEMA)
     rows = ingest.typed_leases(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch))

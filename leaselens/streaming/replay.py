@@ -13,6 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def replay_ranges(df: DataFrame, order_col: str, out_dir: str, run, parts: int = 4):
+    """Append one arrival range at a time and let ``run()`` process it before the next.
+
+    ``run`` starts a query that takes all new files in one micro-batch and
+    resumes from its checkpoint, so ranges are seen whole and in order however
+    many files they have.  Returns what the last run returned.
+    """
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        lo = hi = 0
+    width, out = (hi - lo) // parts + 1, None
+    for start in range(lo, hi + 1, width):
+        part = df.where((F.col(order_col) >= start) & (F.col(order_col) < start + width))
+        part.write.mode("append").parquet(out_dir)
+        out = run()
+    return out
+
+
 def stage_as_stream(df: DataFrame, order_col: str, out_dir: str, parts: int = 4) -> str:
     """Append ``df`` to ``out_dir`` in ``parts`` ranges of ``order_col``."""
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()

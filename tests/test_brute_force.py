@@ -273,7 +273,7 @@ def test_classified_snapshot_splits_into_leases_and_rejects(spark, tmp_path):
 
     raw = read_table(spark, path, "lease_log")
     written = write_classified(raw, str(tmp_path))
-    leases, rejects = read_classified(spark, written)
+    leases, rejects = read_classified(spark, written, raw)
     want_leases, want_rejects = ingest.normalize_leases(raw)
     assert sorted(tuple(r) for r in leases.drop("polled_at").collect()) == \
         sorted(tuple(r) for r in want_leases.collect())
