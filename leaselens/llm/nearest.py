@@ -30,6 +30,7 @@ BRANCHES = 8
 LEAF_SAMPLE = 100  # sampled vectors at which a node is no longer divided
 RECALL = 0.95
 BLOCK_VECTORS = 20_000
+QUERIES_PER_TASK = 200
 NEAREST = 5
 
 
@@ -148,6 +149,7 @@ def nearest(vectors: DataFrame, every: int, k: int = NEAREST, *, recall: float =
                       .agg(F.array_sort(F.collect_set("vec_id")).alias("ids")), "distinct_vectors")
     asked = stored(rows.where(F.col("vec_id") % every == 0).select("vec_id", "key", "vector"), "queries")
     queries = asked.select("key", "vector").distinct()
+    queries = queries.repartition(1 + asked.count() // QUERIES_PER_TASK, "key")
 
     picked = distinct.orderBy(F.xxhash64("key"), "key").limit(sample).select("vector").toPandas()
     if picked.empty:
