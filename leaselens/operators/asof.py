@@ -1,64 +1,51 @@
-"""As-of lookup: which MAC the lease log last saw on an address at a time.
+"""As-of lookup: for each entry, the latest log row of its key at or before a time.
 
-For each response entry (address, time) the answer is the log row with the
-same address, the greatest ``polled_at`` not after the time, ties going to
-the greatest ``seq``.  Spark has no as-of join, so it is built from
-equi-joins and small windows:
+Spark has no as-of join.  Entries and log rows are put in one sequence and cut
+into (key, day) chunks, so that a hot key is spread over tasks:
 
-1. the log is reduced map-side to the best row per (address, polled_at) -
-   the hot address collapses to one row per poll time;
-2. rows in the entry's own day are found with an equi-join on
-   (address, day) and a ``<=`` filter;
-3. what earlier days contribute comes from a running maximum over one
-   summary row per (address, day), taken in day order.
+1. the log is reduced map-side to the best row per (key, time);
+2. a running maximum inside each chunk gives the latest row of the same day;
+3. a running maximum over one summary row per chunk gives what earlier days
+   contribute.
 
-The greater of 2 and 3 wins.  No step needs all rows of one address in one
-task.
+The greater of 2 and 3 wins.  No pairs of entries and log rows are built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselens.functions import wall_day
 
 
-def _day(ts):
-    return wall_day(ts)
-
-
-def latest_before(entries: DataFrame, log: DataFrame, key: str = "ip_num",
-                  at: str = "received_at", ts: str = "polled_at", seq: str = "seq",
-                  value: str = "mac", entry_id=("response_id", "pos")) -> DataFrame:
-    """``entries`` with ``log_<value>``: the value of the latest log row at or before ``at``."""
-    ids = list(entry_id)
-    best = (
-        log.groupBy(key, ts)
-        .agg(F.max(F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))).alias("_b"))
-        .select(key, F.col(ts).alias("_t"), _day(ts).alias("_day"),
-                F.struct(F.col(ts).alias("t"), F.col("_b.s").alias("s"),
+def latest_before(entries: DataFrame, log: DataFrame, key: str, at: str, ts: str,
+                  order: Column, value: Column, inclusive: bool = True) -> DataFrame:
+    """``entries`` with ``latest``: ``value`` of the latest log row not after ``at``.
+
+    Of log rows with the same time, the one with the greatest ``order`` counts.
+    ``inclusive=False`` leaves out rows exactly at ``at``.  Entries without a
+    key, a time or an earlier log row get NULL.
+    """
+    facts = (
+        log.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(F.col(key).alias("_key"), F.col(ts).alias("_t"))
+        .agg(F.max(F.struct(order.alias("o"), value.alias("v"))).alias("_b"))
+        .select("_key", "_t", F.lit(0 if inclusive else 1).alias("_side"),
+                F.struct(F.col("_t").alias("t"), F.col("_b.o").alias("o"),
                          F.col("_b.v").alias("v")).alias("_row"))
     )
-    e = entries.withColumn("_day", _day(at))
-    same_day = (
-        e.select(*ids, key, "_day", at)
-        .join(best, [key, "_day"], "inner")
-        .where(F.col("_t") <= F.col(at))
-        .groupBy(*ids).agg(F.max("_row").alias("_same"))
-    )
-    marks = e.select(key, "_day").distinct().select(key, "_day", F.lit(None).alias("_row"))
-    per_day = best.groupBy(key, "_day").agg(F.max("_row").alias("_row"))
-    w = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    asked = entries.select(F.col(key).alias("_key"), F.col(at).alias("_t"),
+                           F.lit(1 if inclusive else 0).alias("_side"),
+                           F.struct(*entries.columns).alias("_entry"))
+    rows = facts.unionByName(asked, allowMissingColumns=True).withColumn("_chunk", wall_day("_t"))
+    so_far = Window.partitionBy("_key", "_chunk").orderBy("_t", "_side").rowsBetween(
+        Window.unboundedPreceding, 0)
+    same_day = rows.withColumn("_same", F.max("_row").over(so_far)).where(F.col("_entry").isNotNull())
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        per_day.unionByName(marks.select(key, "_day", F.col("_row").cast(per_day.schema["_row"].dataType)))
-        .groupBy(key, "_day").agg(F.max("_row").alias("_row"))
-        .withColumn("_carry", F.max("_row").over(w))
-        .select(key, "_day", "_carry")
-    )
-    out = (
-        e.join(same_day, ids, "left")
-        .join(carry, [key, "_day"], "left")
-        .withColumn("_hit", F.greatest("_same", "_carry"))
+        rows.where(F.col("_key").isNotNull()).groupBy("_key", "_chunk").agg(F.max("_row").alias("_last"))
+        .select("_key", "_chunk", F.max("_last").over(before).alias("_earlier"))
     )
-    return out.withColumn(f"log_{value}", F.col("_hit.v")).drop("_day", "_same", "_carry", "_hit")
+    return same_day.join(carry, ["_key", "_chunk"], "left").select(
+        "_entry.*", F.greatest("_same", "_earlier")["v"].alias("latest"))

@@ -18,7 +18,7 @@ from leaselens.operators import sequences
 from leaselens.operators.ingest import TYPED_LEASES_CTE
 
 SESSION_GAP_SECONDS = 2 * 3600
-_HEX_MAC = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
+HEX_MAC = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
 
 
 def once_per_seq(leases: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def is_random_mac(mac="mac"):
 def random_mac_share(leases: DataFrame) -> DataFrame:
     """Share of randomized MACs among distinct MACs per interface and month."""
     per = (
-        leases.where(F.col("mac").rlike(_HEX_MAC))
+        leases.where(F.col("mac").rlike(HEX_MAC))
         .select("interface", F.trunc(F.col("polled_at").cast("date"), "month").alias("month"),
                 "mac")
         .distinct()

@@ -56,28 +56,25 @@ def classify_leases(raw: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(classified: DataFrame, extra=()) -> DataFrame:
-    """The accepted rows of ``classify_leases``, with the lease columns.
+def _accepted(classified: DataFrame, columns=LEASE_COLUMNS) -> DataFrame:
+    """The accepted rows of ``classify_leases``, with the given lease columns.
 
     The rows are kept with ``inline`` of a one-element array when the row is
     valid (no array otherwise) rather than with a filter: Catalyst pushes a
     filter, and with it the whole parse, below any repartition and then
     evaluates the parse a second time in the projection.  A generator stays
     where it is, so the parse runs once, on the partitioning the caller chose.
+    The scan reads what the named columns need.
     """
-    cols = [
-        F.col("seq"), F.col("poll_id"), F.col("firewall_id"), F.col("interface"),
-        F.col("_mac").alias("mac"), F.col("ip_num"), F.col("_hostname").alias("hostname"),
-        F.col("lease_time"), F.lit("FW").alias("source"), *[F.col(x) for x in extra],
-    ]
-    row = F.array(F.struct(*cols))
+    typed = {"mac": F.col("_mac"), "hostname": F.col("_hostname"), "source": F.lit("FW")}
+    row = F.array(F.struct(*[typed.get(c, F.col(c)).alias(c) for c in columns]))
     return classified.select(F.inline(F.when(F.col("reason").isNull(), row)))
 
 
-def typed_leases(raw: DataFrame) -> DataFrame:
-    """Accepted leases with every column the analytics need (polled_at included)."""
+def typed_leases(raw: DataFrame, *columns: str) -> DataFrame:
+    """Accepted leases with the named columns, or with all of them, polled_at included."""
     extra = [x for x in ("polled_at",) if x in raw.columns]
-    return _accepted(classify_leases(raw), extra)
+    return _accepted(classify_leases(raw), columns or [*LEASE_COLUMNS, *extra])
 
 
 def normalize_leases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

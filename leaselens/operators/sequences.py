@@ -5,10 +5,9 @@ earlier" all need each key's rows in order.  A plain window partitioned by
 the key sends every row of a hot key (one appliance MAC holds a tenth of the
 lease log) to one task.  Here each key is cut into chunks (by time or by
 arrival range); the rows are shuffled by (key, chunk), solved within a chunk,
-and reduced to one summary row per chunk-local run or session.  Only those
-summaries are shuffled by key and stitched across chunk borders, so the
-per-key work after the first shuffle is proportional to the number of runs
-and chunks, not rows.
+and reduced to one row per chunk-local run or session.  Runs are then numbered
+from one summary row per chunk, so a key that changes its value on every row
+costs one task no more than its number of chunks.
 
 Each function first removes exact copies (rows with the same ``seq``) with a
 map-side combining aggregate.
@@ -62,12 +61,18 @@ def runs(df: DataFrame, key: str, value: str, ts: str = "polled_at", seq: str =
         .agg(F.first(value).alias(value), F.min(ts).alias("first_seen"),
              F.max(ts).alias("last_seen"), F.count("*").alias("entries"))
     )
-    w2 = Window.partitionBy(key).orderBy("_chunk", "_local")
-    prev2 = F.lag(value).over(w2)
-    start2 = F.when(prev2.isNull() | ~prev2.eqNullSafe(F.col(value)), 1).otherwise(0)
-    stitched = local.withColumn("_start", start2).withColumn(
-        "run", F.sum("_start").over(w2.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return stitched.groupBy(key, "run").agg(
+    per_chunk = local.groupBy(key, "_chunk").agg(
+        F.max("_local").alias("_runs"), F.min_by(value, "_local").alias("_head"),
+        F.max_by(value, "_local").alias("_tail"))
+    w2 = Window.partitionBy(key).orderBy("_chunk")
+    # 1 when the chunk's first run continues the last run of the chunk before
+    goes_on = F.coalesce((F.lag("_tail").over(w2) == F.col("_head")).cast("int"), F.lit(0))
+    before = F.sum(F.col("_runs") - F.col("_goes_on")).over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_chunk.withColumn("_goes_on", goes_on).select(
+        F.col(key).alias("_k"), F.col("_chunk").alias("_c"),
+        (F.coalesce(before, F.lit(0)) - F.col("_goes_on")).alias("_offset"))
+    numbered = local.join(offsets, local[key].eqNullSafe(offsets["_k"]) & local["_chunk"].eqNullSafe(offsets["_c"]))
+    return numbered.groupBy(key, (F.col("_offset") + F.col("_local")).cast("int").alias("run")).agg(
         F.first(value).alias(value), F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"), F.sum("entries").alias("entries"))
 

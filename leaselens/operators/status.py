@@ -36,3 +36,13 @@ def refresh_firewall_status(status: DataFrame, reports: DataFrame) -> DataFrame:
         "uid", "firewall_id",
         *[F.when(take, F.col(f"_{f}")).otherwise(F.col(f)).alias(f) for f in STATUS_FIELDS],
     )
+
+
+VERSIONS = ["swversion", "appversion", "avversion", "wildfireversion"]
+
+
+def version_history(reports: DataFrame) -> DataFrame:
+    """First and last report, and the number of reports, of each firewall's version combinations."""
+    return reports.groupBy("firewall_id", *VERSIONS).agg(
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"),
+        F.count("*").alias("reports"))

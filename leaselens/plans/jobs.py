@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
 from leaselens.functions import ip_from_text, valid_ip_text
 from leaselens.operators import (
-    approx, asof, changes, components, export, groups, history, ingest, mappings, reports,
-    retention, status, vendors,
+    approx, asof, changes, components, export, groups, history, identities, ingest, mappings,
+    past_exports, reports, retention, status, usage, vendors,
 )
 from leaselens.plans import sync
 from leaselens.streaming import jobs as streams
@@ -403,28 +403,29 @@ def expire_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lease-log analytics
 
-def _typed(spark, tables_dir):
-    return ingest.typed_leases(_log(spark, tables_dir))
+def _typed(spark, tables_dir, columns):
+    """Accepted leases with the columns named in ``columns``; the scan reads no others."""
+    return ingest.typed_leases(_log(spark, tables_dir), *columns.split())
 
 
 def mac_ip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive observations of each MAC on one address."""
-    return history.mac_ip_history(_typed(spark, tables_dir))
+    return history.mac_ip_history(_typed(spark, tables_dir, "seq polled_at mac ip_num"))
 
 
 def ip_holder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which MAC held each address when."""
-    return history.ip_holder_intervals(_typed(spark, tables_dir))
+    return history.ip_holder_intervals(_typed(spark, tables_dir, "seq polled_at mac ip_num"))
 
 
 def mac_multi_interface(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACs leasing on several interfaces."""
-    return history.mac_multi_interface(_typed(spark, tables_dir))
+    return history.mac_multi_interface(_typed(spark, tables_dir, "seq mac interface firewall_id"))
 
 
 def hostname_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACs that reported several host names, first and last."""
-    return history.hostname_changes(_typed(spark, tables_dir))
+    return history.hostname_changes(_typed(spark, tables_dir, "seq polled_at mac hostname"))
 
 
 def replayed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,42 +435,42 @@ def replayed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries that arrived after a newer observation of their MAC."""
-    return history.late_entries(_typed(spark, tables_dir))
+    return history.late_entries(_typed(spark, tables_dir, "seq polled_at mac"))
 
 
 def device_presence_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence sessions per MAC with a two-hour gap."""
-    return history.device_presence_sessions(_typed(spark, tables_dir))
+    return history.device_presence_sessions(_typed(spark, tables_dir, "seq polled_at mac interface"))
 
 
 def active_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active devices per interface per hour."""
-    return history.active_devices_hourly(_typed(spark, tables_dir))
+    return history.active_devices_hourly(_typed(spark, tables_dir, "seq polled_at mac interface"))
 
 
 def new_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACs first seen per day, and how many the device table lacks."""
-    return history.new_devices_daily(_typed(spark, tables_dir), _t(spark, tables_dir, "devices"))
+    return history.new_devices_daily(_typed(spark, tables_dir, "polled_at mac"), _t(spark, tables_dir, "devices"))
 
 
 def random_mac_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of randomized MACs per interface and month."""
-    return history.random_mac_share(_typed(spark, tables_dir))
+    return history.random_mac_share(_typed(spark, tables_dir, "polled_at mac interface"))
 
 
 def reservation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACs holding firewall-side reservations."""
-    return history.reservation_report(_typed(spark, tables_dir))
+    return history.reservation_report(_typed(spark, tables_dir, "seq mac ip_num lease_time"))
 
 
 def lease_renewal_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Renewal gaps per MAC."""
-    return history.lease_renewal_gaps(_typed(spark, tables_dir))
+    return history.lease_renewal_gaps(_typed(spark, tables_dir, "seq mac lease_time interface"))
 
 
 def interface_pool_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily address-pool usage per firewall interface."""
-    return history.interface_pool_usage(_typed(spark, tables_dir))
+    return history.interface_pool_usage(_typed(spark, tables_dir, "seq polled_at firewall_id interface mac ip_num lease_time"))
 
 
 # ---------------------------------------------------------------- as-of, components, approx
@@ -481,30 +482,31 @@ def resolve_response_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = entries.where(valid_ip_text("ip")).select(
         "response_id", "pos", "received_at", ip_from_text("ip").alias("ip_num"),
         ingest.normal_mac("mac").alias("entry_mac"))
-    log = _typed(spark, tables_dir).select("ip_num", "polled_at", "seq", "mac")
-    r = asof.latest_before(e, log)
+    log = _typed(spark, tables_dir, "seq polled_at mac ip_num")
+    r = asof.latest_before(e, log, "ip_num", "received_at", "polled_at", F.col("seq"), F.col("mac"))
+    r = r.withColumnRenamed("latest", "log_mac")
     return r.select("response_id", "pos", "received_at", "ip_num", "entry_mac", "log_mac",
                     F.coalesce(F.col("log_mac") == F.col("entry_mac"), F.lit(False)).alias("agrees"))
 
 
 def link_random_macs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACs linked into components by shared host names."""
-    return components.link_random_macs(_typed(spark, tables_dir))
+    return components.link_random_macs(_typed(spark, tables_dir, "mac hostname"))
 
 
 def approx_distinct_macs_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct MACs per firewall and day."""
-    return approx.approx_distinct_macs_daily(_typed(spark, tables_dir))
+    return approx.approx_distinct_macs_daily(_typed(spark, tables_dir, "polled_at firewall_id mac"))
 
 
 def approx_renewal_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate renewal-gap quantiles per interface."""
-    return approx.approx_renewal_gap_quantiles(_typed(spark, tables_dir))
+    return approx.approx_renewal_gap_quantiles(_typed(spark, tables_dir, "seq mac lease_time interface"))
 
 
 def approx_top_hostnames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most reported host names."""
-    return approx.approx_top_hostnames(_typed(spark, tables_dir))
+    return approx.approx_top_hostnames(_typed(spark, tables_dir, "seq hostname"))
 
 
 # ---------------------------------------------------------------- export and cycle
@@ -629,3 +631,60 @@ def mapping_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _t(spark, tables_dir, "group_members"))
     after = _snapshot(spark, "mapping_changes", {"devices": merged})["devices"]
     return mappings.mapping_changes(devices, after, DEFAULT_AS_OF)
+
+
+# ---------------------------------------------------------------- use over time, identities
+
+def firewall_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every combination of software and content versions each firewall reported, and when."""
+    return status.version_history(
+        responses.read_system_responses(_t(spark, tables_dir, "system_responses")))
+
+
+def address_pool_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses in use per interface and hour against the size of its pool."""
+    return usage.address_pool_pressure(
+        _typed(spark, tables_dir, "polled_at firewall_id interface ip_num"),
+        _t(spark, tables_dir, "interface_pools"))
+
+
+def group_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On which days, and in how many hours, each group's devices were on the network."""
+    g, m, d = _gmd(spark, tables_dir)
+    return usage.group_activity_daily(_typed(spark, tables_dir, "polled_at mac"), d, m, g)
+
+
+def _merged_devices(spark, tables_dir, job):
+    newest = ingest.newest_lease_per_mac(_leases(spark, tables_dir)[0])
+    merged = ingest.merge_leases(_t(spark, tables_dir, "devices"), newest,
+                                 _t(spark, tables_dir, "group_members"))
+    return _snapshot(spark, job, {"devices": merged})["devices"]
+
+
+def vendor_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, devices waiting for a vendor and how many the registry cannot resolve."""
+    return usage.vendor_backlog_daily(
+        _typed(spark, tables_dir, "polled_at mac"),
+        _merged_devices(spark, tables_dir, "vendor_backlog_daily"),
+        _t(spark, tables_dir, "oui_registry"))
+
+
+def mapping_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name held which address at each weekly instant of the past year."""
+    return past_exports.mapping_history(
+        _typed(spark, tables_dir, "seq polled_at mac ip_num hostname lease_time"),
+        _t(spark, tables_dir, "devices"))
+
+
+def carry_over_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and groups that devices under a new random MAC inherit.
+
+    Also writes the devices and memberships with what was inherited.
+    """
+    devices = _merged_devices(spark, tables_dir, "carry_over_identities_merged")
+    members = _t(spark, tables_dir, "group_members")
+    heirs = _snapshot(spark, "carry_over_identities_heirs", {
+        "heirs": identities.inherited_identities(devices, members)})["heirs"]
+    named, joined = identities.apply_identities(devices, members, heirs)
+    _snapshot(spark, "carry_over_identities", {"devices": named, "group_members": joined})
+    return heirs.drop("uid")

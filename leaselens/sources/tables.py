@@ -62,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("uid", _L), ("firewall_id", _L), *[(f, _S) for f in STATUS_FIELDS]
     ),
     "oui_registry": _struct(("prefix", _S), ("vendor", _S)),
+    "interface_pools": _struct(
+        ("pool_id", _L), ("firewall_id", _L), ("interface", _S), ("first_ip", _S), ("last_ip", _S),
+    ),
 }
 
 

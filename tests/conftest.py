@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "lease_log", "lease_responses", "devices", "device_groups", "group_members",
     "device_changes", "group_changes", "member_changes", "system_responses",
-    "firewall_status", "oui_registry",
+    "firewall_status", "oui_registry", "interface_pools",
 ]
 
 

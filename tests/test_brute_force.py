@@ -15,7 +15,7 @@ from leaselens.operators import components, export, groups, ingest, mappings
 from leaselens.plans import jobs
 from leaselens.sources.tables import read_table
 
-from conftest import tables_dir
+from conftest import canon, rows_of, tables_dir
 
 FOLDER = "sf0.01"
 
@@ -305,3 +305,13 @@ def test_write_uid_messages_round_trip(spark, tmp_path):
     body = spark.read.text(encoded).first().value
     assert doc == docs.first().document
     assert unquote_plus(body[len("type=user-id&cmd="):]) == doc
+
+
+def test_version_history_counts_every_report(spark):
+    path = tables_dir("odd")
+    seen = {}
+    for r in jobs.read_system_responses(spark, path).collect():
+        key = (r.firewall_id, r.swversion, r.appversion, r.avversion, r.wildfireversion)
+        seen.setdefault(key, []).append(r.received_at)
+    want = [(*k, min(t), max(t), len(t)) for k, t in seen.items()]
+    assert rows_of(jobs.firewall_version_history(spark, path)) == canon(want)

@@ -37,6 +37,13 @@ def test_newest_lease_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
+def test_late_entries_reads_only_needed_columns(spark):
+    text = plan_of(jobs.late_entries(spark, tables_dir("sf0.001")))
+    schemas = {line.split("ReadSchema: ")[1] for line in text.splitlines() if "ReadSchema: " in line}
+    assert schemas == {
+        "struct<seq:bigint,polled_at:timestamp_ntz,ip:string,mac:string,leasetime:string>"}
+
+
 def test_static_report_pushes_filter(spark):
     from leaselens.operators import reports
     from leaselens.sources.tables import read_table
