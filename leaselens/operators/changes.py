@@ -203,9 +203,13 @@ def delete_static_devices(devices: DataFrame, members: DataFrame, changes: DataF
     return _delete_devices(devices, members, deletes, guard)
 
 
-def apply_device_changes(devices: DataFrame, members: DataFrame, changes: DataFrame):
+def apply_device_changes(devices: DataFrame, members: DataFrame, changes: DataFrame,
+                         base: int | None = None):
     """All device submissions applied in seq order.
 
+    Added devices get uids above ``base``, by default the greatest uid that any
+    of the tables holds.
+
     Returns (devices, memberships, quarantine).  Per uid, a window over the
     valid submissions carries the display name and address each guarded
     delete sees; the first delete whose guard matches removes the device, and
@@ -267,7 +271,8 @@ def apply_device_changes(devices: DataFrame, members: DataFrame, changes: DataFr
     )
     adds = valid.where(F.col("action") == F.lit("add_static"))
     accepted, refused = _accept_adds(adds, blocked)
-    base = _device_base(devices, members, changes)
+    if base is None:
+        base = _device_base(devices, members, changes)
     out = kept.unionByName(_static_rows(accepted, base))
 
     deletes = valid.where(F.col("action").isin("delete_dhcp", "delete_static"))

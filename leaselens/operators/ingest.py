@@ -134,7 +134,7 @@ def _matched(devices: DataFrame, newest: DataFrame) -> DataFrame:
     n = newest.select(
         F.col("mac").alias("_key"), F.col("seq").alias("_seq"),
         F.col("ip_num").alias("_ip_num"), F.col("hostname").alias("_hostname"),
-        F.col("lease_time").alias("_lease_time"),
+        F.col("lease_time").alias("_lease_time"), *[F.col("uid").alias("_uid")] * ("uid" in newest.columns),
     )
     return d.join(n, "_key", "full_outer")
 
@@ -146,11 +146,11 @@ def merge_leases(devices: DataFrame, newest: DataFrame,
     A matched device takes the lease's address, host name and time only when
     the lease time is strictly greater than the stored one (a NULL stored time
     never updates).  Each unmatched lease becomes a new collected device with
-    a new uid above every device uid and every membership's device uid
-    (``base``, computed from both when not given).
+    the ``uid`` that ``newest`` gives it, or else a new one above every device uid
+    and every membership's device uid (``base``, computed from both when not given).
     """
     j = _matched(devices, newest)
-    if base is None:
+    if "uid" not in newest.columns and base is None:
         refs = [(devices, "uid")]
         if members is not None:
             refs.append((members, "device_uid"))
@@ -164,8 +164,9 @@ def merge_leases(devices: DataFrame, newest: DataFrame,
 
     # The chosen lease's seq is unique per MAC, so base + seq is a new,
     # deterministic key that needs no extra shuffle to number the rows.
+    new_uid = F.col("_uid") if "uid" in newest.columns else F.lit(base) + F.col("_seq")
     return j.select(
-        F.coalesce("uid", F.lit(base) + F.col("_seq")).alias("uid"),
+        F.coalesce("uid", new_uid).alias("uid"),
         F.when(new, F.col("_key")).otherwise(F.col("mac")).alias("mac"), "vendor",
         newest_of("ip_num"), newest_of("hostname"), "display_name", newest_of("lease_time"),
         F.when(new, F.lit("FW")).otherwise(F.col("source")).alias("source"),

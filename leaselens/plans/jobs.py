@@ -4,6 +4,9 @@ Each job reads the tables it needs from ``tables_dir`` with explicit schemas
 and returns its result lazily.  Jobs that must also persist results (new
 snapshots, documents, quarantines) write them under a fresh folder in the
 cluster-shared folder named by ``spark.checkpoint.dir``.
+
+Jobs that run again and again also take ``work``, a folder that they keep:
+the next run with the same folder continues where the last one stopped.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from leaselens.operators import (
     approx, asof, changes, components, export, groups, history, identities, ingest, mappings,
     past_exports, reports, retention, status, usage, vendors,
 )
-from leaselens.plans import sync
+from leaselens.plans import monthly, sync
 from leaselens.streaming import jobs as streams
 from leaselens.streaming import replay
 from leaselens.sources import responses
-from leaselens.sources.tables import read_table, spread, table_path, write_table
+from leaselens.sources.tables import read_table, read_tables, spread, table_path, write_table
 
 
 def _t(spark, tables_dir, name):
@@ -541,74 +544,83 @@ def update_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_text(spark, "update_request_bodies", bodies, "body")
 
 
-def sync_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Devices at the end of one full collection cycle (all outputs written)."""
+def sync_cycle(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Devices at the end of one full collection cycle (all outputs written).
+
+    With ``work`` the cycle starts from the devices and the firewall status that
+    the last cycle in that folder left.
+    """
     tables = {n: _t(spark, tables_dir, n) for n in (
         "devices", "group_members", "oui_registry", "system_responses",
         "firewall_status", "device_groups")}
     tables["lease_log"] = _log(spark, tables_dir)
-    return sync.sync_cycle(spark, tables, new_output_dir(spark, "sync_cycle"),
-                           DEFAULT_AS_OF).devices
+    return sync.next_cycle(spark, tables, work or new_output_dir(spark, "sync_cycle"), DEFAULT_AS_OF).devices
 
 
-# ---------------------------------------------------------------- streaming (backfill runs)
+def monthly_operation(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Devices after running the service month by month from saved poll responses.
+
+    With ``work`` only the months after the last finished one are run.
+    """
+    return monthly.run_months(spark, read_tables(spark, tables_dir, monthly.TABLES),
+                              work or new_output_dir(spark, "monthly_operation"))
 
-def _stream_dirs(spark, job, table_df, order_col, parts=4):
-    root = new_output_dir(spark, job)
-    source = replay.stage_as_stream(table_df, order_col, f"{root}/source", parts)
-    return source, f"{root}/work", f"{root}/checkpoint"
+
+# ---------------------------------------------------------------- streaming
+
+def _streamed(spark, tables_dir, table, order_col, work, run):
+    """Run a stream over a table: ``run(source folder, work folder, checkpoint)``.
+
+    With ``work`` the stream takes the files that were added to the table since
+    its last run.  Without it the whole table is replayed in arrival order.
+    """
+    if work:
+        return run(table_path(tables_dir, table), f"{work}/state", f"{work}/checkpoint")
+    root = new_output_dir(spark, f"stream_{table}")
+    return replay.replay_ranges(_t(spark, tables_dir, table), order_col, f"{root}/source",
+                                lambda: run(f"{root}/source", f"{root}/state", f"{root}/checkpoint"))
 
 
-def stream_merge_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_merge_leases(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The lease log merged into devices as a stream, batch by batch."""
-    src, work, cp = _stream_dirs(spark, "stream_merge_leases",
-                                 _t(spark, tables_dir, "lease_log"), "seq")
-    return streams.merge_leases_stream(spark, src, _t(spark, tables_dir, "devices"),
-                                       _t(spark, tables_dir, "group_members"), work, cp)
+    _, members, devices = _gmd(spark, tables_dir)
+    return _streamed(spark, tables_dir, "lease_log", "seq", work, lambda source, state, checkpoint:
+                     streams.merge_leases_stream(spark, source, devices, members, state, checkpoint, None))
 
 
-def stream_login_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_login_mappings(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Login mappings kept current while the lease log streams in."""
-    src, work, cp = _stream_dirs(spark, "stream_login_mappings",
-                                 _t(spark, tables_dir, "lease_log"), "seq")
-    return streams.login_mappings_stream(
-        spark, src, _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
-        _t(spark, tables_dir, "device_groups"), work, cp)
+    groups_, members, devices = _gmd(spark, tables_dir)
+    return _streamed(spark, tables_dir, "lease_log", "seq", work, lambda source, state, checkpoint:
+                     streams.login_mappings_stream(spark, source, devices, members, groups_, state, checkpoint, None))
 
 
-def sync_stream_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sync_stream_responses(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Devices kept merged from a stream of saved poll responses."""
-    src, work, cp = _stream_dirs(spark, "sync_stream_responses",
-                                 _t(spark, tables_dir, "lease_responses"), "response_id")
-    return streams.sync_responses_stream(
-        spark, src, _t(spark, tables_dir, "devices"), _t(spark, tables_dir, "group_members"),
-        _t(spark, tables_dir, "oui_registry"), work, cp, _t(spark, tables_dir, "device_groups"))
+    groups_, members, devices = _gmd(spark, tables_dir)
+    registry = _t(spark, tables_dir, "oui_registry")
+    return _streamed(spark, tables_dir, "lease_responses", "response_id", work, lambda source, state, checkpoint:
+                     streams.sync_responses_stream(spark, source, devices, members, registry, state, checkpoint,
+                                                   groups_, None))
 
 
-def stream_active_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_active_devices_hourly(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Hourly distinct devices per interface, counted as the lease log streams in."""
-    root = new_output_dir(spark, "stream_active_devices_hourly")
-    return replay.replay_ranges(
-        _t(spark, tables_dir, "lease_log"), "seq", f"{root}/source",
-        lambda: streams.active_devices_hourly_stream(spark, f"{root}/source", f"{root}/work",
-                             f"{root}/checkpoint"))
+    return _streamed(spark, tables_dir, "lease_log", "seq", work, lambda source, state, checkpoint:
+                     streams.active_devices_hourly_stream(spark, source, state, checkpoint))
 
 
-def stream_presence_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_presence_sessions(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Presence sessions per MAC, kept as the lease log streams in."""
-    root = new_output_dir(spark, "stream_presence_sessions")
-    return replay.replay_ranges(
-        _t(spark, tables_dir, "lease_log"), "seq", f"{root}/source",
-        lambda: streams.presence_sessions_stream(spark, f"{root}/source", f"{root}/work",
-                             f"{root}/checkpoint"))
+    return _streamed(spark, tables_dir, "lease_log", "seq", work, lambda source, state, checkpoint:
+                     streams.presence_sessions_stream(spark, source, state, checkpoint))
 
 
-def stream_firewall_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_firewall_status(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Firewall status kept current from a stream of system reports."""
-    src, work, cp = _stream_dirs(spark, "stream_firewall_status",
-                                 _t(spark, tables_dir, "system_responses"), "report_id")
-    return streams.firewall_status_stream(spark, src, _t(spark, tables_dir, "firewall_status"),
-                                          work, cp)
+    stored = _t(spark, tables_dir, "firewall_status")
+    return _streamed(spark, tables_dir, "system_responses", "report_id", work, lambda source, state, checkpoint:
+                     streams.firewall_status_stream(spark, source, stored, state, checkpoint, None))
 
 
 # ---------------------------------------------------------------- export health

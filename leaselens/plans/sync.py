@@ -11,6 +11,7 @@ what was persisted and a lost executor only repeats the step it was in.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselens.config import DEFAULT_AS_OF
 from leaselens.operators import export, groups, ingest, mappings, status, vendors
 from leaselens.sources.responses import read_system_responses, system_response_faults
-from leaselens.sources.tables import table_path, write_table
+from leaselens.sources.tables import read_table, table_path, write_table
+from leaselens.streaming.state import SnapshotState
 
 
 @dataclass
@@ -87,18 +89,27 @@ def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS
     )
 
 
+def next_cycle(spark: SparkSession, tables: dict, work_dir: str, as_of=DEFAULT_AS_OF,
+               shards: int = 1) -> CycleOutputs:
+    """``sync_cycle`` from the devices and status that the last cycle in ``work_dir`` wrote, if any."""
+    ledger = SnapshotState(spark, f"{work_dir}/ledger", spark.createDataFrame([], "cycle long, tables string").schema)
+    last = ledger.read_latest().first()
+    if last:
+        tables = tables | {n: read_table(spark, f"{work_dir}/{last['tables']}", n)
+                           for n in ("devices", "firewall_status")}
+    cycle = last["cycle"] + 1 if last else 0
+    name = f"cycle={cycle}/{uuid.uuid4().hex}"
+    out = sync_cycle(spark, tables, f"{work_dir}/{name}", as_of, shards)
+    ledger.write(spark.createDataFrame([(cycle, name)], "cycle long, tables string"), cycle)
+    return out
+
+
 # The cycle's devices: the lease merge, then vendor enrichment of the merged table.
 SYNC_CYCLE_SQL = (
     f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE}, "
     f"{vendors.enrich_cte('merged_devices')} SELECT * FROM enriched"
 )
 
-# Login mappings over the devices the whole lease log merges into.
-MERGED_LOGIN_MAPPINGS_SQL = (
-    f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE} "
-    + mappings.login_mappings_sql("merged_devices")
-)
-
 # Mappings the next push changes: login mappings before and after the merge.
 MAPPING_CHANGES_SQL = (
     f"WITH {ingest.TYPED_LEASES_CTE}, {ingest.MERGED_DEVICES_CTE}, "

@@ -57,6 +57,11 @@ RAW_ENTRY_COLUMNS = ["response_id", "pos", "firewall_id", "interface", "ip", "ma
 
 
 # After the root element only white space, comments and instructions may follow.
+# An entry arrives in the order (response_id, pos).  One body is one row
+# (at most 2 GB), so pos is below 2**32, and a decimal holds both for any id.
+_POSITIONS = 2 ** 32
+ARRIVAL = T.DecimalType(38, 0)
+
 _AFTER_ROOT = r"(?s)</response\s*>(?:\s|<!--(?:(?!-->).)*+-->|<\?(?:(?!\?>).)*+\?>)*+[^\s]"
 
 
@@ -117,6 +122,19 @@ def read_lease_responses(responses: DataFrame, interface: str = "all",
     return out
 
 
+def response_leases(responses: DataFrame) -> DataFrame:
+    """Raw lease rows of saved responses, in the shape of the lease log.
+
+    ``seq`` stands for (response_id, pos), the order of arrival.
+    """
+    entries = read_lease_responses(responses)
+    return entries.select(
+        (F.col("response_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)")
+         + F.col("pos")).cast(ARRIVAL).alias("seq"),
+        F.lit(None).cast("long").alias("poll_id"), "firewall_id", "interface",
+        "ip", "mac", "hostname", "leasetime")
+
+
 def parse_system_responses(reports: DataFrame) -> DataFrame:
     p = _parsed(reports, SYSTEM_RESPONSE_SCHEMA, ["report_id", "firewall_id", "received_at"])
     fault = F.coalesce(
@@ -141,17 +159,22 @@ def read_system_responses(reports: DataFrame) -> DataFrame:
     )
 
 
+_SAME_TIME = 2 ** 20  # numbers for the files of one millisecond
+
+
 def response_files(spark, path: str, firewall_id: int | None = None,
                    interface: str = "all") -> DataFrame:
     """Saved responses stored as one XML file each, in the ``lease_responses`` shape.
 
     Each file is read whole (``wholetext``), so a response is one row and its
-    entries keep their document order.  ``response_id`` is a 64-bit hash of
-    the file path and ``received_at`` the file's modification time.
+    entries keep their document order.  ``received_at`` is the file's
+    modification time, and ``response_id`` rises with it; files of the same
+    millisecond are told apart by a hash of their path.
     """
     files = spark.read.text(path, wholetext=True)
+    saved = F.unix_millis(F.col("_metadata.file_modification_time"))
     return files.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        (saved * _SAME_TIME + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_SAME_TIME))).alias("response_id"),
         F.lit(firewall_id).cast("long").alias("firewall_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.lit(interface).alias("interface"),

@@ -11,9 +11,11 @@ with another trigger, the same functions keep the outputs current.
 
 * merge: the state is the newest lease per MAC seen so far (top-1 by lease
   time, then lowest seq), which is associative, so any split of the stream
-  and any restart give the batch result.  Devices are re-merged from the
-  stored table each batch; no watermark is used, because reservations carry
-  1970 lease times and late entries must still count.
+  and any restart give the batch result.  A MAC gets the uid of its device when
+  it is first seen and keeps it, so memberships added between two batches stay
+  valid.  Devices are re-merged from the stored table each batch; no watermark
+  is used, because reservations carry 1970 lease times and late entries must
+  still count.
 * live counts and sessions: exact copies are dropped with
   ``dropDuplicatesWithinWatermark`` on a 10-day event-time watermark, so
   entries up to 10 days late are counted once.
@@ -28,16 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaselens.config import DEFAULT_AS_OF
-from leaselens.functions import fold
 from leaselens.operators import ingest, mappings, status, vendors
 from leaselens.operators.history import SESSION_GAP_SECONDS, hour_window, not_blank
 from leaselens.operators.keys import assign_new_keys, max_key
 from leaselens.operators.sequences import sessions
 from leaselens.plans.sync import export_documents
 from leaselens.sources.responses import (
+    ARRIVAL,
     parse_lease_responses,
-    read_lease_responses,
     read_system_responses,
+    response_leases,
     system_response_faults,
 )
 from leaselens.sources.tables import DEVICES, SCHEMAS
@@ -50,7 +52,7 @@ NEWEST_SCHEMA = T.StructType([
     T.StructField("mac", T.StringType()), T.StructField("seq", T.LongType()),
     T.StructField("ip_num", T.LongType()), T.StructField("hostname", T.StringType()),
     T.StructField("lease_time", T.TimestampNTZType()), T.StructField("interface", T.StringType()),
-    T.StructField("firewall_id", T.LongType()),
+    T.StructField("firewall_id", T.LongType()), T.StructField("uid", T.LongType()),
 ])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("event_hour", T.TimestampType()),
@@ -118,9 +120,18 @@ def _once_per_seq(rows: DataFrame, keep_event_time: bool = False) -> DataFrame:
     return out if keep_event_time else out.drop("_event_time")
 
 
-def _newest_so_far(prev: DataFrame, leases: DataFrame) -> DataFrame:
-    batch = leases.select(*[f.name for f in NEWEST_SCHEMA.fields])
-    return ingest.newest_lease_per_mac(prev.unionByName(batch))
+def _newest_so_far(prev: DataFrame, leases: DataFrame, base: int) -> DataFrame:
+    """The newest lease per MAC, with the uid its device has or will have if it is new.
+
+    A MAC of an earlier batch keeps its uid; the others get uids above every
+    one given so far.
+    """
+    held = prev.select("mac", "uid")
+    newest = ingest.newest_lease_per_mac(
+        prev.drop("uid").unionByName(leases.select(*prev.drop("uid").columns))).join(held, "mac", "left")
+    numbered = assign_new_keys(newest, max(base, max_key((prev, "uid"))),
+                               [F.col("uid").isNotNull(), "seq", "mac"], key="_uid")
+    return numbered.withColumn("uid", F.coalesce("uid", "_uid")).drop("_uid")
 
 
 def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
@@ -142,9 +153,9 @@ def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
-            _newest_so_far(newest_state.read_before(batch_id), leases), batch_id)
+            _newest_so_far(newest_state.read_before(batch_id), leases, base), batch_id)
         rows.unpersist()
-        merged = device_state.write(ingest.merge_leases(devices, newest, base=base), batch_id)
+        merged = device_state.write(ingest.merge_leases(devices, newest), batch_id)
         if device_groups is not None:
             docs = export_documents(merged, device_groups, members, as_of)
             docs.select("document").write.text(
@@ -168,22 +179,8 @@ def _attempt() -> str:
     return uuid.uuid4().hex
 
 
-# A response entry's arrival order is (response_id, pos).  One body is one row
-# (at most 2 GB), so pos is below 2**32, and a decimal holds both for any id.
-_POSITIONS = 2 ** 32
-_ARRIVAL = T.DecimalType(38, 0)
 RESPONSE_NEWEST_SCHEMA = T.StructType([
-    T.StructField(f.name, _ARRIVAL if f.name == "seq" else f.dataType) for f in NEWEST_SCHEMA.fields])
-
-
-def response_leases(responses: DataFrame) -> DataFrame:
-    """Raw lease rows from responses, with ``seq`` standing for (response_id, pos)."""
-    entries = read_lease_responses(responses)
-    return entries.select(
-        (F.col("response_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)")
-         + F.col("pos")).cast(_ARRIVAL).alias("seq"),
-        F.lit(None).cast("long").alias("poll_id"), "firewall_id", "interface",
-        "ip", "mac", "hostname", "leasetime")
+    T.StructField(f.name, ARRIVAL if f.name == "seq" else f.dataType) for f in NEWEST_SCHEMA.fields])
 
 
 def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
@@ -209,9 +206,9 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/entries/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
-            _newest_so_far(newest_state.read_before(batch_id), leases), batch_id)
+            _newest_so_far(newest_state.read_before(batch_id), leases, base), batch_id)
         rows.unpersist()
-        merged = _merge_with_keys(devices, newest, base)
+        merged = ingest.merge_leases(devices, newest)
         out = device_state.write(vendors.enrich_vendors(merged, registry), batch_id)
         if device_groups is not None:
             export_documents(out, device_groups, members, as_of).select("document").write.text(
@@ -222,24 +219,6 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
     return device_state.read_latest()
 
 
-def _merge_with_keys(devices: DataFrame, newest: DataFrame, base: int) -> DataFrame:
-    """merge_leases, with new devices keyed by ``assign_new_keys``.
-
-    The packed (response, position) seq is too wide to add to a key, so new
-    devices are numbered in that order instead.
-    """
-    known = devices.select(fold("mac").alias("mac")).distinct()
-    matched = newest.join(known, "mac", "left_semi").withColumn("seq", F.lit(0).cast("long"))
-    fresh = newest.join(known, "mac", "left_anti")
-    keyed = assign_new_keys(fresh, base, ["seq", "mac"])
-    merged = ingest.merge_leases(devices, matched, base=base)
-    inserted = keyed.select(
-        "uid", "mac", F.lit(None).cast("string").alias("vendor"), "ip_num", "hostname",
-        F.lit(None).cast("string").alias("display_name"), "lease_time",
-        F.lit("FW").alias("source"))
-    return merged.unionByName(inserted)
-
-
 def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str,
                                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Live hourly distinct devices per interface; returns the final counts.
@@ -296,12 +275,13 @@ def presence_sessions_stream(spark: SparkSession, source: str, work_dir: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         new = sessions(df, "mac", SESSION_GAP_SECONDS, collect="interface").select(
             "mac", "session_start", "session_end", "observations",
-            F.col("distinct_interface").alias("interfaces"))
+            F.col("distinct_interface").alias("interfaces")).persist()
         prev = state.read_before(batch_id)
         touched = new.select("mac").distinct()
         kept = prev.join(touched, "mac", "left_anti")
         redo = merge_sessions(prev.join(touched, "mac", "left_semi").unionByName(new))
         state.write(kept.unionByName(redo), batch_id)
+        new.unpersist()
 
     _run(deduped, batch, checkpoint)
     return state.read_latest().select(

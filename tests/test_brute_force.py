@@ -253,7 +253,7 @@ def test_refresh_firewall_status_matches_python(spark, folder):
 def test_response_stream_equals_batch_merge(spark):
     path = tables_dir(FOLDER)
     from leaselens.operators import vendors
-    from leaselens.streaming.jobs import response_leases
+    from leaselens.sources.responses import response_leases
 
     devices = read_table(spark, path, "devices")
     leases, _ = ingest.normalize_leases(response_leases(read_table(spark, path, "lease_responses")))

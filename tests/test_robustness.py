@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leaselens.functions import ip_from_text
 from leaselens.operators import history, ingest
 from leaselens.plans import sync
+from leaselens.sources import responses
 from leaselens.sources.responses import lease_response_faults
 from leaselens.sources.tables import SCHEMAS, read_table, read_tables
 from leaselens.streaming import jobs as streams
@@ -54,7 +55,7 @@ def test_response_ids_beyond_32_bits_keep_their_order(spark):
     body = ('<response status="success"><result><interface name="e1"><entry><ip>10.0.0.1</ip>'
             "<mac>0a:00:00:00:00:01</mac></entry></interface></result></response>")
     df = spark.createDataFrame([(i, 1, None, "all", body) for i in (2 ** 62, 3)], SCHEMAS["lease_responses"])
-    seqs = {r["seq"] for r in streams.response_leases(df).collect()}
+    seqs = {r["seq"] for r in responses.response_leases(df).collect()}
     assert seqs == {2 ** 94 + 1, 3 * 2 ** 32 + 1}
 
 

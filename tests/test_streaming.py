@@ -13,7 +13,7 @@ from leaselens.sources.tables import read_table
 from leaselens.streaming import jobs as streams
 from leaselens.streaming.replay import stage_as_stream
 
-from conftest import rows_of, tables_dir
+from conftest import canon, rows_of, tables_dir
 
 FOLDER = "sf0.001"
 
@@ -29,6 +29,14 @@ def batch_merge(spark, path):
                                read_table(spark, path, "group_members"))
 
 
+def apart_from_new_uids(devices, stored):
+    """Rows of ``devices``; a uid that ``stored`` lacks was made up on the way and counts as null."""
+    known = {r["uid"] for r in stored.select("uid").collect()}
+    rows = devices.collect()
+    assert len({r["uid"] for r in rows}) == len(rows)
+    return canon((r["uid"] if r["uid"] in known else None, *r[1:]) for r in rows)
+
+
 @pytest.mark.parametrize("parts,files_per_batch", [(1, 1), (5, 1), (5, 2)])
 def test_merge_stream_any_split(spark, parts, files_per_batch):
     path = tables_dir(FOLDER)
@@ -37,7 +45,10 @@ def test_merge_stream_any_split(spark, parts, files_per_batch):
     out = streams.merge_leases_stream(
         spark, src, read_table(spark, path, "devices"), read_table(spark, path, "group_members"),
         f"{root}/work", f"{root}/cp", files_per_batch)
-    assert rows_of(out) == rows_of(batch_merge(spark, path))
+    stored = read_table(spark, path, "devices")
+    assert apart_from_new_uids(out, stored) == apart_from_new_uids(batch_merge(spark, path), stored)
+    snapshots = spark.read.parquet(f"{root}/work/devices/*/*")
+    assert snapshots.groupBy("mac").agg(F.count_distinct("uid").alias("n")).where("n > 1").count() == 0
 
 
 def test_merge_stream_restart_from_checkpoint(spark):
@@ -53,7 +64,7 @@ def test_merge_stream_restart_from_checkpoint(spark):
     stage_as_stream(log.where(F.col("seq") > mid), "seq", f"{root}/src", 2)
     out = streams.merge_leases_stream(spark, f"{root}/src", devices, members,
                                       f"{root}/work", f"{root}/cp")
-    assert rows_of(out) == rows_of(batch_merge(spark, path))
+    assert apart_from_new_uids(out, devices) == apart_from_new_uids(batch_merge(spark, path), devices)
 
 
 def test_hourly_and_sessions_streams(spark):
@@ -89,7 +100,7 @@ def test_response_stream_split_invariant(spark):
         root = scratch()
         src = stage_as_stream(resp, "response_id", f"{root}/src", parts)
         results.append(rows_of(streams.sync_responses_stream(
-            spark, src, *args, f"{root}/w", f"{root}/c")))
+            spark, src, *args, f"{root}/w", f"{root}/c").drop("uid")))
     assert results[0] == results[1]
-    macs = [r[1] for r in results[0]]
+    macs = [r[0] for r in results[0]]
     assert len(macs) == len({m.rstrip(" ").lower() for m in macs})
