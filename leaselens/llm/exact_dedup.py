@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.llm.common import keep_matching, read, stored
+from leaselens.llm.common import read, stored
 
 BUCKET_KEYS = 500_000
 #: Keys of chains that may be sent to every task: 16 bytes each.
@@ -113,11 +113,20 @@ def find_duplicates(docs: DataFrame, key: Column | None = None,
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text; columns unchanged."""
+    """``docs`` with one row of each text; columns unchanged.
+
+    Rows of one doc_id with different texts are judged apart.
+    """
     found = stored(find_duplicates(docs), "text_copies")
-    left = keep_matching(docs, found.where(~F.col("kept")), keep=False)
-    again = found.where("kept").groupBy("doc_id").count().where("count > 1").take(1)
-    return left.dropDuplicates(["doc_id"]) if again else left
+    lost = (found.where(~F.col("kept"))
+            .select(F.col("doc_id").alias("_lost_id"), F.col("text_sha256").alias("_lost_text")).distinct())
+    digest = F.sha2(F.encode(normalised(docs["text"]), "UTF-8"), 256)
+    left = docs.join(lost, docs["doc_id"].eqNullSafe(lost["_lost_id"]) & (digest == lost["_lost_text"]), "left_anti")
+    if not found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").take(1):
+        return left
+    rows = left.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"),
+                       digest.alias("digest"))
+    return rows.dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

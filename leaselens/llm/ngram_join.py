@@ -224,9 +224,13 @@ def jaccard_join(docs: DataFrame, *, words: int = WORDS, threshold: float = THRE
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near copies; columns unchanged."""
+    """``docs`` with one document of each group of near copies; columns unchanged.
+
+    A doc_id that repeats with different texts goes only if all of them are copies.
+    """
     found = stored(jaccard_join(docs, **options), "ngram_groups")
-    return keep_matching(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))), keep=False)
+    gone = found.groupBy("doc_id").agg(F.every(~F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("gone"))
+    return keep_matching(docs, gone.where("gone"), keep=False)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

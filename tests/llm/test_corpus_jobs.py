@@ -176,3 +176,12 @@ def test_classifiers_learn_what_marks_a_label(spark):
     for job, column in ((toxicity, "toxic"), (quality, "quality")):
         held = job.score_documents(docs, labels).where("held_out").join(labels, "doc_id")
         assert held.where(F.col("predicted") != F.col(column)).count() <= 0.03 * held.count()
+
+
+def test_a_repeated_id_keeps_the_text_that_no_one_else_has(spark):
+    shared, own = "one two three four five six seven eight", "a b c d e f g h i j"
+    docs = spark.createDataFrame([(1, shared, 0), (5, shared, 1), (5, own, 2), (5, own.replace(" ", "\n"), 3)],
+                                 "doc_id long, text string, digest int")
+    assert sorted((r["doc_id"], r["text"].split()[0]) for r in exact_dedup.drop_copies(docs).collect()) == [
+        (1, "one"), (5, "a")]
+    assert (5, own) in {(r["doc_id"], r["text"]) for r in ngram_join.drop_near_copies(docs).collect()}
