@@ -162,6 +162,18 @@ def test_words_that_disclose_an_address_go_with_it(spark):
     assert private_data.sanitise(docs).where("doc_id = 0").first()["text"] == "ask  at [email] today a"
 
 
+def linked_words(docs):
+    """doc_id and the words to generalise or remove, with their kind."""
+    found = private_data.find_private_data(docs).select("doc_id", F.explode("linked").alias("s"))
+    return {(r["doc_id"], r["s"]["kind"], r["s"]["value"]) for r in found.collect()}
+
+
+def test_a_word_seen_once_with_an_address_is_scored(spark):
+    # made-up name and address
+    texts = ["please ask Wanda at wz@example.org"] + [f"please ask anyone at home {i}" for i in range(40)]
+    assert linked_words(docs_of(spark, texts)) == {(0, "generalised", "Wanda")}
+
+
 def test_classifiers_learn_what_marks_a_label(spark):
     # made-up texts: "scum" marks toxic ones, upper case with marks bad ones
     rng, words = np.random.default_rng(3), PROSE.split()
