@@ -174,6 +174,13 @@ def test_a_word_seen_once_with_an_address_is_scored(spark):
     assert linked_words(docs_of(spark, texts)) == {(0, "generalised", "Wanda")}
 
 
+def test_copies_of_a_text_do_not_hide_a_disclosing_word(spark):
+    # made-up name and address
+    texts = [f"please ask Wanda at wz@example.org {i}" for i in (1, 2, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3)]
+    texts += [f"please ask anyone at home {i}" for i in range(40)]
+    assert linked_words(docs_of(spark, texts)) == {(i, "removed", "Wanda") for i in range(12)}
+
+
 def test_classifiers_learn_what_marks_a_label(spark):
     # made-up texts: "scum" marks toxic ones, upper case with marks bad ones
     rng, words = np.random.default_rng(3), PROSE.split()
