@@ -154,7 +154,7 @@ def test_parts_of_a_credential_are_reported_together_only(spark):
 
 def test_words_that_disclose_an_address_go_with_it(spark):
     # made-up names and addresses
-    texts = [f"ask Wanda at wz@example.org today {i}" for i in "abcd"] + [f"ask anyone else today {i}" for i in range(20)]
+    texts = [f"ask Wanda at wz@example.org today {i}" for i in "abcd"] + [f"ask anyone at a shop today {i}" for i in range(20)]
     docs = docs_of(spark, texts)
     got = report(private_data.find_private_data(docs), private_data.KINDS, private_data.ADDED).where("doc_id = 0").first()
     assert got["n_email"] == 1 and got["base_sha256"] == hashlib.sha256(b"email:13:27").hexdigest()
@@ -181,6 +181,14 @@ def test_copies_of_a_text_do_not_hide_a_disclosing_word(spark):
     assert linked_words(docs_of(spark, texts)) == {(i, "removed", "Wanda") for i in range(12)}
 
 
+def test_a_short_name_far_from_the_address_is_found(spark):
+    # made-up names and addresses
+    rest = " and so on" * 30
+    texts = [f"hello {name},{rest} {i} {at}@example.org" for name, at in (("Bo", "b7"), ("王伟", "w8")) for i in range(4)]
+    texts += [f"hello b and w,{rest} {i} example org" for i in range(40)]
+    assert linked_words(docs_of(spark, texts)) == {(i, "removed", "Bo" if i < 4 else "王伟") for i in range(8)}
+
+
 def test_classifiers_learn_what_marks_a_label(spark):
     # made-up texts: "scum" marks toxic ones, upper case with marks bad ones
     rng, words = np.random.default_rng(3), PROSE.split()
