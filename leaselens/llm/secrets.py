@@ -5,8 +5,9 @@ id, a long hexadecimal string.  Others are weak candidates: a user name, a short
 password, a bare key of forty characters, an address of a service.  One of
 these means little alone and is reported only if the parts that complete it
 stand in the same scope.  Parts meet through an interval join on scope-sized
-cells of the text, each of which is reduced to its outermost parts first, so
-no two lists of parts are ever multiplied.
+cells of the text: a part is filed under every cell from its start to its end,
+and each cell is reduced to its outermost parts first, so no two lists of parts
+are ever multiplied.
 """
 
 from __future__ import annotations
@@ -62,21 +63,23 @@ def link_parts(scanned: DataFrame, scope: int = SCOPE) -> DataFrame:
     """doc_id, text_key and linked: the weak spans that complementary parts confirm.
 
     A user name or a short or bare key needs its counterpart (for a key, an
-    endpoint will do); an endpoint needs both an identifier and a secret.
+    endpoint will do); an endpoint needs both an identifier and a secret.  The
+    spans come without their values, which long parts would repeat in each cell.
     """
     by = ["doc_id", "text_key"]
     parts = (scanned.where(F.size("weak") > 0)
              .select(*by, F.explode(F.concat("base", "weak")).alias("span"), F.col("weak").alias("weak"))
-             .select(*by, "span", F.array_contains("weak", F.col("span")).alias("is_weak"),
-                     part_of(F.col("span.kind")).alias("part"),
-                     F.floor(F.col("span.start") / scope).alias("cell")).distinct())
-    cells = (parts.groupBy(*by, "cell", "part")
+             .select(*by, F.col("span").withField("value", F.lit(None).cast("string")).alias("span"),
+                     F.array_contains("weak", F.col("span")).alias("is_weak"), part_of(F.col("span.kind")).alias("part"),
+                     F.floor(F.col("span.start") / scope).alias("from"), F.floor(F.col("span.end") / scope).alias("to"))
+             .distinct())
+    cells = (parts.withColumn("cell", F.explode(F.sequence("from", "to"))).groupBy(*by, "cell", "part")
              .agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
              .select(F.col("doc_id").alias("c_doc"), F.col("text_key").alias("c_text"), F.col("cell").alias("c_cell"),
                      F.col("part").alias("c_part"), "first", "last"))
-    weak = parts.where("is_weak").withColumn("near", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])))
-    gap = (F.when(F.col("near") < F.col("cell"), F.col("span.start") - F.col("last"))
-           .when(F.col("near") > F.col("cell"), F.col("first") - F.col("span.end")).otherwise(0))
+    weak = parts.where("is_weak").withColumn("near", F.explode(F.sequence(F.col("from") - 1, F.col("to") + 1)))
+    gap = (F.when(F.col("near") < F.col("from"), F.col("span.start") - F.col("last"))
+           .when(F.col("near") > F.col("to"), F.col("first") - F.col("span.end")).otherwise(0))
     meets = weak.join(cells, weak["doc_id"].eqNullSafe(cells["c_doc"]) & (F.col("text_key") == F.col("c_text"))
                       & (F.col("near") == F.col("c_cell"))).where((F.col("part") != F.col("c_part")) & (gap <= scope))
     has = {p: F.max((F.col("c_part") == p).cast("int")) == 1 for p in ("identifier", "secret", "endpoint")}

@@ -152,6 +152,16 @@ def test_parts_of_a_credential_are_reported_together_only(spark):
     assert got == {0: "", 1: "user:0:8,key:9:25", 2: "", 3: "assign:0:23"}
 
 
+def test_long_parts_are_met_from_their_end(spark):
+    # made-up credentials
+    token, short = "token=" + "x" * 694, "token=" + "x" * 194
+    texts = [token + " " * 10 + "user=bob", "user=bob" + " " * 10 + token, short + " " * 200 + "user=bob",
+             short + " " * 201 + "user=bob", "http://" + "h" * 693 + " user=bob password=hunter2"]
+    got = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(docs_of(spark, texts)).collect()}
+    assert got == {0: "assign:0:700,user:710:718", 1: "user:0:8,assign:18:718", 2: "assign:0:200,user:400:408",
+                   3: "assign:0:200", 4: "endpoint:0:700,user:701:709,key:710:726"}
+
+
 def test_words_that_disclose_an_address_go_with_it(spark):
     # made-up names and addresses
     texts = [f"ask Wanda at wz@example.org today {i}" for i in "abcd"] + [f"ask anyone at a shop today {i}" for i in range(20)]
