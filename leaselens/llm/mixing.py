@@ -107,28 +107,33 @@ def whole_copies(rated: DataFrame, cap: int = MAX_COPIES) -> DataFrame:
     out per source from the longest size to the shortest, and what rounding
     leaves of one size is carried to the next, so a source misses its target by
     about half its shortest document.  Documents of equal size are ranked by a
-    hash of their id, in buckets that bound what one task sorts.
+    hash of their id, in buckets that bound what one task sorts; a bucket's
+    ranks go on from those of the buckets before it.
     """
     buckets = 1 + rated.count() // RANKED_ROWS
     rated = (rated.withColumn("base", F.floor("rate").cast("int"))
              .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))))
-    groups = (rated.where("size > 0").groupBy("source", "size", "bucket")
+    counts = (rated.where("size > 0").groupBy("source", "size", "bucket")
               .agg(F.count("*").alias("rows"), F.sum(F.col("rate") - F.col("base")).alias("due")))
 
     def hand_out(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "bucket"], ascending=[False, True])
+        group = group.sort_values("size", ascending=False)
         extra, carried = [], 0.0
         for size, rows, due in zip(group["size"], group["rows"], group["due"], strict=True):
             owed = due * size + carried
             give = int(min(max(round(owed / size), 0), rows))
             carried = owed - give * size
             extra.append(give)
-        return group.assign(extra=extra)[["source", "size", "bucket", "extra"]]
-
-    quota = groups.groupBy("source").applyInPandas(
-        hand_out, "source string, size long, bucket long, extra long")
-    quota = quota.select(F.col("source").alias("q_source"), F.col("size").alias("q_size"),
-                         F.col("bucket").alias("q_bucket"), "extra")
+        return group.assign(extra=extra)[["source", "size", "extra"]]
+
+    sizes = counts.groupBy("source", "size").agg(F.sum("rows").alias("rows"), F.sum("due").alias("due"))
+    given = (sizes.groupBy("source").applyInPandas(hand_out, "source string, size long, extra long")
+             .select(F.col("source").alias("g_source"), F.col("size").alias("g_size"), "extra"))
+    earlier = F.sum("rows").over(Window.partitionBy("source", "size").orderBy("bucket")) - F.col("rows")
+    spread = counts.select(F.col("source").alias("q_source"), F.col("size").alias("q_size"),
+                           F.col("bucket").alias("q_bucket"), earlier.alias("earlier"))
+    quota = (spread.join(given, spread["q_source"].eqNullSafe(given["g_source"]) & (F.col("q_size") == F.col("g_size")))
+             .select("q_source", "q_size", "q_bucket", (F.col("extra") - F.col("earlier")).alias("extra")))
     rank = F.row_number().over(Window.partitionBy("source", "size", "bucket")
                                .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id"))
     ranked = rated.withColumn("rank", rank)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from leaselens.llm import (
@@ -94,6 +95,22 @@ def test_mix_meets_targets(spark):
     assert (got["taken"] <= 3 * got["size"]).all() and abs(by["target"].sum() - by["size"].sum()) < 1
 
 
+def test_copies_are_decided_by_size_however_many_buckets(spark, monkeypatch):
+    handed, plain = [], GroupedData.applyInPandas
+
+    def watched(self, func, schema):
+        handed.append(self._df.count())
+        return plain(self, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", watched)
+    monkeypatch.setattr(mixing, "RANKED_ROWS", 10)
+    rated = spark.createDataFrame([(i, "a" if i % 4 else None, 5 + i % 2, 1.5) for i in range(400)],
+                                  "doc_id long, source string, size long, rate double")
+    got = mixing.whole_copies(rated).groupBy("source", "size").agg(F.count("*"), F.sum("copies")).collect()
+    assert handed == [3]  # one row per source and size
+    assert {tuple(r) for r in got} == {("a", 5, 100, 150), ("a", 6, 200, 300), (None, 5, 100, 150)}
+
+
 def test_balance_solves_overlapping_groups(spark):
     cells = spark.createDataFrame([(["s1", "en"], 10), (["s1", "fr"], 30), (["s2", "en"], 20), (["s2", "fr"], 40)],
                                   "groups array<string>, size long")
