@@ -24,6 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ascii_lower(word: Column) -> Column:
+    """``word`` with only A to Z in lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(
+        F.translate(word, upper, upper.lower()))
+
+
 def keep_matching(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     """Rows of ``docs`` whose doc_id is (or with ``keep=False`` is not) in ``ids``.
 
