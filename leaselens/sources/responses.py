@@ -3,7 +3,8 @@
 Responses are stored one per row, so each body is parsed whole with
 ``from_xml`` and its entries are numbered with ``posexplode``: document order
 is exact, and the work spreads over any number of files and tasks.  Bodies
-that are not well-formed, or whose status is not ``success``, give no rows;
+that are not one well-formed ``response`` element, or whose status is not
+``success``, give no rows;
 ``lease_response_faults`` / ``system_response_faults`` report them with the
 cause so that they can be quarantined.
 """
@@ -34,7 +35,6 @@ LEASE_RESPONSE_SCHEMA = T.StructType([
             T.StructField("entry", T.ArrayType(_ENTRY)),
         ]))),
     ])),
-    T.StructField("_corrupt_record", _S),
 ])
 
 SYSTEM_RESPONSE_SCHEMA = T.StructType([
@@ -42,7 +42,6 @@ SYSTEM_RESPONSE_SCHEMA = T.StructType([
     T.StructField("result", T.StructType([
         T.StructField("system", T.StructType([T.StructField(t, _S) for t in SYSTEM_TAGS])),
     ])),
-    T.StructField("_corrupt_record", _S),
 ])
 
 # Keep text exactly as sent (white space and the trailing newline included).
@@ -62,17 +61,33 @@ RAW_ENTRY_COLUMNS = ["response_id", "pos", "firewall_id", "interface", "ip", "ma
 _POSITIONS = 2 ** 32
 ARRIVAL = T.DecimalType(38, 0)
 
-_AFTER_ROOT = r"(?s)</response\s*>(?:\s|<!--(?:(?!-->).)*+-->|<\?(?:(?!\?>).)*+\?>)*+[^\s]"
+# A declaration may only stand at the very start, so it cannot be wrapped.
+_DECLARATION = r"\A\x{FEFF}?<\?xml\s[^>]*\?>"
 
 
 def _parsed(df: DataFrame, schema: T.StructType, keep) -> DataFrame:
-    x = F.from_xml("body", schema, XML_OPTIONS)
-    return df.select(*keep, F.when(~F.rlike("body", F.lit(_AFTER_ROOT)), x).alias("x"))
+    """``x``, the parse of every body that is one well-formed ``response`` element, else NULL.
+
+    Each body is read inside an outer element.  A cut-off or unbalanced body
+    breaks that element; a second root, one of another name or stray text shows
+    up beside the response.
+    """
+    outer = T.StructType([
+        T.StructField("response", T.ArrayType(schema)),
+        T.StructField("xs_any", T.ArrayType(_S)),  # elements of other names
+        T.StructField("_VALUE", _S),  # text outside the elements
+        T.StructField("_corrupt_record", _S),
+    ])
+    whole = F.concat(F.lit("<saved>"), F.regexp_replace("body", _DECLARATION, ""), F.lit("</saved>"))
+    one = (F.col("saved._corrupt_record").isNull() & (F.size("saved.response") == 1)
+           & F.col("saved.xs_any").isNull() & F.col("saved._VALUE").isNull())
+    return (df.select(*keep, F.from_xml(whole, outer, XML_OPTIONS).alias("saved"))
+            .select(*keep, F.when(one, F.get("saved.response", F.lit(0))).alias("x")))
 
 
 def _fault(x) -> F.Column:
     return (
-        F.when(x.isNull() | x["_corrupt_record"].isNotNull(), F.lit("malformed"))
+        F.when(x.isNull(), F.lit("malformed"))
         .when(F.coalesce(x["_status"], F.lit("")) != F.lit("success"),
               F.concat(F.lit("status:"), F.coalesce(x["_status"], F.lit("missing"))))
     )

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaselens.config import DEFAULT_AS_OF
+from leaselens.functions.columns import fold
 from leaselens.operators import ingest, mappings, status, vendors
 from leaselens.operators.history import SESSION_GAP_SECONDS, hour_window, not_blank
 from leaselens.operators.keys import assign_new_keys, max_key
@@ -120,13 +121,24 @@ def _once_per_seq(rows: DataFrame, keep_event_time: bool = False) -> DataFrame:
     return out if keep_event_time else out.drop("_event_time")
 
 
-def _newest_so_far(prev: DataFrame, leases: DataFrame, base: int) -> DataFrame:
+def _own_uids(prev: DataFrame, devices: DataFrame) -> DataFrame:
+    """mac and uid of ``prev`` without the uids that ``devices`` has given to another MAC.
+
+    The stored table may gain devices between two runs of a stream, under uids
+    that the stream had given to MACs of its own.
+    """
+    owners = devices.select("uid", fold("mac").alias("_owner"))
+    return (prev.select("mac", "uid").join(owners, "uid", "left")
+            .where(F.col("_owner").isNull() | (F.col("_owner") == F.col("mac"))).select("mac", "uid"))
+
+
+def _newest_so_far(prev: DataFrame, leases: DataFrame, base: int, devices: DataFrame) -> DataFrame:
     """The newest lease per MAC, with the uid its device has or will have if it is new.
 
-    A MAC of an earlier batch keeps its uid; the others get uids above every
-    one given so far.
+    A MAC of an earlier batch keeps its uid unless another device holds it by
+    now; the others get uids above every one given so far.
     """
-    held = prev.select("mac", "uid")
+    held = _own_uids(prev, devices)
     newest = ingest.newest_lease_per_mac(
         prev.drop("uid").unionByName(leases.select(*prev.drop("uid").columns))).join(held, "mac", "left")
     numbered = assign_new_keys(newest, max(base, max_key((prev, "uid"))),
@@ -153,7 +165,7 @@ def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
-            _newest_so_far(newest_state.read_before(batch_id), leases, base), batch_id)
+            _newest_so_far(newest_state.read_before(batch_id), leases, base, devices), batch_id)
         rows.unpersist()
         merged = device_state.write(ingest.merge_leases(devices, newest), batch_id)
         if device_groups is not None:
@@ -206,7 +218,7 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/entries/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
-            _newest_so_far(newest_state.read_before(batch_id), leases, base), batch_id)
+            _newest_so_far(newest_state.read_before(batch_id), leases, base, devices), batch_id)
         rows.unpersist()
         merged = ingest.merge_leases(devices, newest)
         out = device_state.write(vendors.enrich_vendors(merged, registry), batch_id)
@@ -267,8 +279,8 @@ def merge_sessions(sess: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
 def presence_sessions_stream(spark: SparkSession, source: str, work_dir: str,
                              checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Live presence sessions per MAC; late entries merge or split sessions."""
-    state = SnapshotState(spark, f"{work_dir}/sessions", SESSION_SCHEMA)
+    """Live presence sessions per MAC; a batch writes only the sessions of the MACs it saw."""
+    log = ChangeLog(spark, f"{work_dir}/session_changes", SESSION_SCHEMA, ["mac"])
     rows = ingest.typed_leases(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch))
     deduped = _once_per_seq(rows.where(not_blank()))
 
@@ -276,15 +288,12 @@ def presence_sessions_stream(spark: SparkSession, source: str, work_dir: str,
         new = sessions(df, "mac", SESSION_GAP_SECONDS, collect="interface").select(
             "mac", "session_start", "session_end", "observations",
             F.col("distinct_interface").alias("interfaces")).persist()
-        prev = state.read_before(batch_id)
-        touched = new.select("mac").distinct()
-        kept = prev.join(touched, "mac", "left_anti")
-        redo = merge_sessions(prev.join(touched, "mac", "left_semi").unionByName(new))
-        state.write(kept.unionByName(redo), batch_id)
+        before = log.current(batch_id).join(new.select("mac").distinct(), "mac", "left_semi")
+        log.write(merge_sessions(before.unionByName(new)), batch_id)
         new.unpersist()
 
     _run(deduped, batch, checkpoint)
-    return state.read_latest().select(
+    return log.current().select(
         "mac", "session_start", "session_end", "observations",
         F.size("interfaces").alias("interfaces"))
 

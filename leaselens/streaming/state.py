@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,9 +66,9 @@ class SnapshotState:
 class ChangeLog:
     """Append-only per-batch change sets under ``root``.
 
-    Each batch writes only the rows that changed in it; the current value of
-    a key is its row from the greatest batch that wrote it.  Nothing is
-    rewritten, so a batch costs what it changed, not the size of the state.
+    Each batch writes every row of the keys that it changed; the current rows
+    of a key are those of the greatest batch that wrote it.  Nothing is
+    rewritten, so a batch writes what it changed, not the whole state.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list):
@@ -77,17 +78,12 @@ class ChangeLog:
         path = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
 
-    def current(self) -> DataFrame:
-        """The latest row of every key over all complete batches."""
-        from pyspark.sql import functions as F
-
-        done = _complete_batches(self.spark, self.root)
+    def current(self, before: int = 2 ** 62) -> DataFrame:
+        """The latest rows of every key over the complete batches below ``before``, in one scan."""
+        done = [p for b, p in _complete_batches(self.spark, self.root).items() if b < before]
         if not done:
             return self.spark.createDataFrame([], self.schema)
-        parts = [self.spark.read.schema(self.schema).parquet(p).withColumn("_batch", F.lit(b))
-                 for b, p in sorted(done.items())]
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-        latest = allrows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-        return allrows.join(latest, [*self.key, "_batch"], "left_semi").drop("_batch")
+        batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("long")
+        rows = self.spark.read.schema(self.schema).parquet(*done).withColumn("_batch", batch)
+        latest = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        return rows.join(latest, [*self.key, "_batch"], "left_semi").drop("_batch")

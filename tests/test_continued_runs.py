@@ -12,6 +12,7 @@ from leaselens.plans import jobs, monthly, sync
 from leaselens.operators import ingest
 from leaselens.sources.responses import response_files, response_leases
 from leaselens.sources.tables import DEVICES, SCHEMAS, read_table, read_tables
+from leaselens.streaming import jobs as streams
 
 from conftest import rows_of, tables_dir
 
@@ -96,6 +97,33 @@ def test_streams_take_up_new_files(spark, job, table, order):
     assert rows_of(result.drop(*made_up)) == rows_of(job(spark, given).drop(*made_up))
 
 
+def test_uids_stay_unique_when_the_stored_table_grows(spark):
+    """Between two runs, another job stores a device under a uid that the stream had given away."""
+    root, when = scratch(), "Sun Jan  5 09:00:00 2025\n"
+
+    def arrives(seq, mac):
+        row = (seq, 1, 1, dt.datetime(2025, 1, 5), "e1", f"10.0.0.{seq}", mac, f"pc{seq}", when)
+        names = ["seq", "poll_id", "firewall_id", "polled_at", "interface", "ip", "mac", "hostname", "leasetime"]
+        spark.createDataFrame([tuple(dict(zip(names, row, strict=True))[f.name] for f in SCHEMAS["lease_log"])],
+                              SCHEMAS["lease_log"]).write.mode("append").parquet(f"{root}/log")
+
+    def run(stored):
+        devices = spark.createDataFrame(stored, DEVICES)
+        members = spark.createDataFrame([], SCHEMAS["group_members"])
+        out = streams.merge_leases_stream(spark, f"{root}/log", devices, members, f"{root}/work", f"{root}/cp")
+        return {r["mac"]: r["uid"] for r in out.collect()}
+
+    stored = [(7, "0a:00:00:00:00:07", None, 1, "old", None, dt.datetime(2024, 12, 1), "FW")]
+    arrives(1, "0a:00:00:00:00:01")
+    arrives(2, "0a:00:00:00:00:02")
+    first = run(stored)
+    taken = first["0a:00:00:00:00:01"]
+    arrives(3, "0a:00:00:00:00:03")
+    second = run([*stored, (taken, "stdoor", None, 2, None, "door", dt.datetime(2025, 1, 6), "form")])
+    assert len(second) == 5 and len(set(second.values())) == 5
+    assert second["stdoor"] == taken and second["0a:00:00:00:00:02"] == first["0a:00:00:00:00:02"]
+
+
 def test_saved_files_merge_in_order_of_arrival(spark, tmp_path):
     import os
 

@@ -71,6 +71,48 @@ def test_made_up_bodies(spark):
     assert [r.pos for r in only_c] == [2, 3]
 
 
+ENTRY = '<result><interface name="a"><entry><ip>10.0.0.1</ip></entry></interface></result>'
+GOOD = f'<response status="success">{ENTRY}</response>'
+# Bodies made up for the test, with the cause that keeps them out, if any.
+BODIES = [
+    (GOOD, None),
+    ('<?xml version="1.0"?>\n' + GOOD + "\n<!-- saved --> <?page 1?>\n", None),
+    (GOOD.replace("<result>", "<result><!-- </response>x -->"), None),
+    (GOOD.replace("<result>", "<result><response>inner</response><note>x</note>"), None),
+    (GOOD.replace("10.0.0.1", "<![CDATA[</response>]]>"), None),
+    (GOOD.replace("response", "other"), "malformed"),
+    (f'<wrap status="success">{GOOD}</wrap>', "malformed"),
+    (GOOD + GOOD, "malformed"),
+    (GOOD + "<more/>", "malformed"),
+    (GOOD + "x", "malformed"),
+    ("x" + GOOD, "malformed"),
+    (GOOD + "</response>", "malformed"),
+    (GOOD[:60], "malformed"),
+    (" <?xml version='1.0'?>" + GOOD, "malformed"),
+    ("", "malformed"),
+    (None, "malformed"),
+    (f"<response>{ENTRY}</response>", "status:missing"),
+]
+
+
+def test_only_whole_responses_are_read(spark):
+    df = spark.createDataFrame([(i, 7, dt.datetime(2025, 1, 1), "all", b) for i, (b, _) in enumerate(BODIES)],
+                               SCHEMAS["lease_responses"])
+    good = {i for i, (_, cause) in enumerate(BODIES) if cause is None}
+    assert {r.response_id for r in responses.read_lease_responses(df).collect()} == good
+    assert {r.response_id: r.cause for r in responses.lease_response_faults(df).collect()} == {
+        i: cause for i, (_, cause) in enumerate(BODIES) if cause}
+
+
+def test_only_whole_system_reports_are_read(spark):
+    system = "<result><system><hostname>fw</hostname><serial>001</serial></system></result>"
+    reports = [(b.replace(ENTRY, system), cause) for b, cause in BODIES if b and ENTRY in b]
+    df = spark.createDataFrame([(i, 7, dt.datetime(2025, 1, 1), b) for i, (b, _) in enumerate(reports)],
+                               SCHEMAS["system_responses"])
+    got = {r.report_id: (r.hostname, r.serial) for r in responses.read_system_responses(df).collect()}
+    assert got == {i: ("fw", "001") for i, (_, cause) in enumerate(reports) if cause is None}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_system_responses_match_elementtree(spark, folder):
     path = tables_dir(folder)
