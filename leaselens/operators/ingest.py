@@ -114,14 +114,14 @@ def split_classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return leases, rejects
 
 
-def newest_lease_per_mac(leases: DataFrame) -> DataFrame:
-    """One lease per MAC: greatest lease time, then lowest seq.
+def newest_lease_per_mac(leases: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One lease per MAC (and value of the columns ``within``): greatest lease time, then lowest seq.
 
     ``row_number() == 1`` plans as a window group limit, which keeps only the
     local top row per MAC *before* the shuffle, so the hot multi-VLAN MAC
     sends one row per task instead of all its rows.
     """
-    w = Window.partitionBy("mac").orderBy(F.col("lease_time").desc(), F.col("seq").asc())
+    w = Window.partitionBy("mac", *within).orderBy(F.col("lease_time").desc(), F.col("seq").asc())
     return (
         leases.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)

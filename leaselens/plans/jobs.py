@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
 from leaselens.functions import ip_from_text, valid_ip_text
 from leaselens.operators import (
-    approx, asof, changes, components, export, groups, history, identities, ingest, mappings,
-    past_exports, reports, retention, status, usage, vendors,
+    approx, asof, changes, components, contacts, export, groups, history, identities, ingest, mappings,
+    past_exports, reports, retention, sites, status, usage, vendors,
 )
 from leaselens.plans import monthly, sync
 from leaselens.streaming import jobs as streams
@@ -688,6 +688,35 @@ def mapping_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "devices"))
 
 
+def export_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and addresses of past exports that late lease entries have since corrected."""
+    return past_exports.export_corrections(
+        _t(spark, tables_dir, "lease_log"), _typed(spark, tables_dir, "seq polled_at mac ip_num hostname lease_time"),
+        _t(spark, tables_dir, "devices"))
+
+
+def site_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mappings that hold at each firewall's site.
+
+    Also writes one update document per site, with these mappings and every roster.
+    """
+    leases = _typed(spark, tables_dir, "seq firewall_id interface mac ip_num hostname lease_time")
+    devices = _t(spark, tables_dir, "devices")
+    firewalls = [r[0] for r in leases.select("firewall_id").where("firewall_id IS NOT NULL").distinct().collect()]
+    held = _snapshot(spark, "site_mappings", {
+        "mappings": sites.site_mappings(leases, devices, firewalls)})["mappings"]
+    rosters = groups.rosters_by_name(
+        _t(spark, tables_dir, "device_groups"), _t(spark, tables_dir, "group_members"), devices)
+    _snapshot(spark, "site_documents", {"documents": sites.site_documents(held, rosters, firewalls)})
+    return held
+
+
+def stranger_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which known devices each unknown one met, since when and for how long."""
+    return contacts.stranger_contacts(
+        _typed(spark, tables_dir, "seq polled_at firewall_id interface mac"), _t(spark, tables_dir, "devices"))
+
+
 def carry_over_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and groups that devices under a new random MAC inherit.
 
