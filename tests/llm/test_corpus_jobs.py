@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -195,15 +196,41 @@ def linked_words(docs):
     return {(r["doc_id"], r["s"]["kind"], r["s"]["value"]) for r in found.collect()}
 
 
-def test_a_word_seen_once_with_an_address_is_scored(spark):
-    # made-up name and address
-    texts = ["please ask Wanda at wz@example.org"] + [f"please ask anyone at home {i}" for i in range(40)]
-    assert linked_words(docs_of(spark, texts)) == {(0, "generalised", "Wanda")}
+def test_only_words_that_recur_with_a_person_are_marked(spark):
+    # made-up names and addresses; every text has words of its own, as prose does
+    rng = np.random.default_rng(4)
+    own = [" ".join("".join(rng.choice(list("aeioulmnrst"), 9)) for _ in range(30)) for _ in range(60)]
+    texts = [f"{w} Wanda wrote from wz@example.org" for w in own[:3]]
+    texts += [f"{w} someone wrote from s{i}@example.org" for i, w in enumerate(own[3:30])]
+    texts += [f"{w} someone wrote" for w in own[30:]]
+    assert linked_words(docs_of(spark, texts)) == {(i, "generalised", "Wanda") for i in range(3)}
+
+
+def test_addresses_of_one_person_count_together(spark):
+    # made-up name, address and phone numbers
+    texts = [f"Wanda {i} wz@example.org +1 555 010 000{i}" for i in range(2)] + ["Wanda called from +1 555 010 0001"]
+    texts += [f"please call anyone at home {i}" for i in range(40)]
+    assert {(i, w) for i, _, w in linked_words(docs_of(spark, texts))} >= {(0, "Wanda"), (1, "Wanda")}
+
+
+def test_few_words_of_real_texts_are_marked(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    found = private_data.find_private_data(docs).where("text is not null")
+    marked, every = found.agg(F.sum(F.size("linked")), F.sum(F.regexp_count("text", F.lit(private_data.WORD)))).first()
+    assert every > 1000 and marked <= 0.01 * every
+
+
+def test_many_addresses_in_one_text_take_no_longer(spark):
+    # made-up names and addresses: each word would meet each address
+    text = " ".join(f"name{''.join(chr(97 + int(c)) for c in str(i))} a{i}@example.org" for i in range(3000))
+    started = time.monotonic()
+    assert linked_words(docs_of(spark, [text, "nothing here"])) == set()
+    assert time.monotonic() - started < 60
 
 
 def test_copies_of_a_text_do_not_hide_a_disclosing_word(spark):
     # made-up name and address
-    texts = [f"please ask Wanda at wz@example.org {i}" for i in (1, 2, 3, 3, 3, 3, 3, 3, 3, 3, 3, 3)]
+    texts = [f"please ask Wanda at wz@example.org {i}" for i in (1, 2, 3, 4, 4, 4, 4, 4, 4, 4, 4, 4)]
     texts += [f"please ask anyone at home {i}" for i in range(40)]
     assert linked_words(docs_of(spark, texts)) == {(i, "removed", "Wanda") for i in range(12)}
 
