@@ -14,32 +14,48 @@ what remains of all terms.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaselens.llm.common import ascii_lower, read, stored
+from leaselens.llm.common import read, stored
 
-TERM = r"[A-Za-z\x80-\x{10FFFF}]+"
+TERM = re.compile(rb"[a-z\x80-\xff]+")  # in lower-case UTF-8
+COLUMNS = ["lang", "source", "term", "n", "documents"]
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SMOOTHING = 5
 SCALE = 1_000_000_000
-#: Terms that one task numbers when they are dealt into sets.
-NUMBERED_TERMS = 4_096
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """lang, source, term, n (occurrences) and documents (rows that have the term)."""
-    found = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TERM), F.lit(0)), ascii_lower)
-
-    def counted(terms: Column | str, n: int, documents: int) -> Column:
-        return F.transform(terms, lambda t: F.struct(
-            t.alias("term"), F.lit(n).alias("n"), F.lit(documents).alias("documents")))
+    """lang, source, term, n (occurrences) and documents (rows that have the term).
 
-    rows = docs.select(*groups_of(docs), found.alias("found"))
-    each = F.explode(F.concat(counted("found", 1, 0), counted(F.array_distinct("found"), 0, 1)))
-    return (rows.select("lang", "source", each.alias("t")).groupBy("lang", "source", F.col("t.term").alias("term"))
-            .agg(F.sum("t.n").alias("n"), F.sum("t.documents").alias("documents")))
+    Each batch of documents is counted before its terms are shuffled.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = defaultdict(lambda: (Counter(), Counter()))
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                terms = TERM.findall(text.encode().lower())  # bytes: only A to Z have a lower case
+                occurrences, documents = found[lang, source]
+                occurrences.update(terms)
+                documents.update(set(terms))
+            for (lang, source), (occurrences, documents) in found.items():
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang] * len(occurrences), pa.string()), pa.array([source] * len(occurrences), pa.string()),
+                    pa.array(list(occurrences), pa.binary()).cast(pa.string()),
+                    pa.array(list(occurrences.values()), pa.int64()),
+                    pa.array([documents[t] for t in occurrences], pa.int64())], COLUMNS)
+
+    types = dict(zip(COLUMNS, ["string"] * 3 + ["long"] * 2, strict=True))
+    return (docs.select(*groups_of(docs), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(count, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
 
 
 def groups_of(docs: DataFrame) -> list[Column]:
@@ -52,15 +68,11 @@ def dealt_terms(kept: DataFrame) -> DataFrame:
     Terms of about the same frequency share a set, so that a source has few
     different counts in it.
     """
-    level = F.floor(F.log2("total"))
-    sized = (kept.select("lang", level.alias("level")).groupBy("lang", "level").agg(F.count("*").alias("terms"))
-             .withColumnRenamed("lang", "s_lang").withColumnRenamed("level", "s_level"))
-    spread = (kept.withColumn("level", level).join(sized, (F.col("lang") == F.col("s_lang")) & (F.col("level") == F.col("s_level")))
-              .withColumn("deal", F.pmod(F.xxhash64("term"), F.floor(F.col("terms") / NUMBERED_TERMS) + 1)))
-    place = F.row_number().over(Window.partitionBy("lang", "level", "deal").orderBy("total", "term")) - 1
-    return spread.withColumn("place", place).select(
-        "lang", "term", F.struct("level", "deal", F.floor(F.col("place") / 64).alias("part")).alias("set"),
-        (F.col("place") % 64).cast("int").alias("bit"))
+    order = ["lang", "total", "term"]
+    numbered = kept.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "lang", "term", F.monotonically_increasing_id().alias("place"))
+    return stored(numbered.select("lang", "term", F.floor(F.col("place") / 64).alias("set"),
+                                  (F.col("place") % 64).cast("int").alias("bit")), "term_places")
 
 
 def share(n: Column | int, total: str, terms: str) -> Column:
@@ -131,7 +143,8 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = TOP_TE
     found = stored(term_counts(docs), "term_counts")
     kept = stored(found.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"))
                   .where(F.col("documents") >= min_documents).select("lang", "term", "total"), "kept_terms")
-    counts = found.select("lang", "source", "term", "n").join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
+    counts = stored(found.select("lang", "source", "term", "n")
+                    .join(kept.select("lang", "term"), ["lang", "term"], "left_semi"), "kept_counts")
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     terms = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = stored(docs.select(*groups_of(docs)).distinct().join(totals, ["lang", "source"], "left")
