@@ -616,6 +616,13 @@ def stream_presence_sessions(spark: SparkSession, tables_dir: str, work: str | N
                      streams.presence_sessions_stream(spark, source, state, checkpoint))
 
 
+def firewall_identity_timeline(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Which name each firewall held for an address and when it forgot it, as the lease log streams in."""
+    devices = _t(spark, tables_dir, "devices")
+    return _streamed(spark, tables_dir, "lease_log", "seq", work, lambda source, state, checkpoint:
+                     streams.identity_timeline_stream(spark, source, devices, state, checkpoint, None))
+
+
 def stream_firewall_status(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Firewall status kept current from a stream of system reports."""
     stored = _t(spark, tables_dir, "firewall_status")

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from leaselens.config import DEFAULT_AS_OF
 from leaselens.functions.columns import fold
-from leaselens.operators import ingest, mappings, status, vendors
+from leaselens.operators import ingest, mappings, status, timeline, vendors
 from leaselens.operators.history import SESSION_GAP_SECONDS, hour_window, not_blank
 from leaselens.operators.keys import assign_new_keys, max_key
 from leaselens.operators.sequences import sessions
@@ -65,6 +65,12 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("session_end", T.TimestampNTZType()), T.StructField("observations", T.LongType()),
     T.StructField("interfaces", T.ArrayType(T.StringType())),
 ])
+ADDRESS_REPORT_SCHEMA = T.StructType([
+    T.StructField("firewall_id", T.LongType()), T.StructField("ip_num", T.LongType()),
+    T.StructField("polled_at", T.TimestampNTZType()), T.StructField("lease", T.StructType([
+        T.StructField("lease_time", T.TimestampNTZType()), T.StructField("order", T.LongType()),
+        T.StructField("mac", T.StringType()), T.StructField("hostname", T.StringType())])),
+])
 STATUS_SCHEMA = SCHEMAS["firewall_status"]
 REPORT_SCHEMA = T.StructType(
     [T.StructField("report_id", T.LongType()), T.StructField("firewall_id", T.LongType()),
@@ -298,6 +304,23 @@ def presence_sessions_stream(spark: SparkSession, source: str, work_dir: str,
         F.size("interfaces").alias("interfaces"))
 
 
+def identity_timeline_stream(spark: SparkSession, source: str, devices: DataFrame, work_dir: str,
+                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Follow which name each firewall held for an address; returns the timeline so far.
+
+    A batch adds the reports of its own polls.  Late entries count at the time
+    of their poll, so the timeline is drawn from all reports when it is read.
+    """
+    log = ChangeLog(spark, f"{work_dir}/address_reports", ADDRESS_REPORT_SCHEMA, ["firewall_id", "ip_num", "polled_at"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        log.write(timeline.address_reports(ingest.typed_leases(df)), batch_id)
+
+    _run(_read_stream(spark, source, SCHEMAS["lease_log"], files_per_batch), batch, checkpoint)
+    reports = log.rows().groupBy("firewall_id", "ip_num", "polled_at").agg(F.max("lease").alias("lease"))
+    return timeline.identity_timeline(reports, devices)
+
+
 def firewall_status_stream(spark: SparkSession, source: str, firewall_status: DataFrame,
                            work_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep stored status current from a stream of system reports."""

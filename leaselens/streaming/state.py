@@ -78,12 +78,16 @@ class ChangeLog:
         path = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
 
-    def current(self, before: int = 2 ** 62) -> DataFrame:
-        """The latest rows of every key over the complete batches below ``before``, in one scan."""
+    def rows(self, before: int = 2 ** 62) -> DataFrame:
+        """Every row written by the complete batches below ``before``, with its ``_batch``, in one scan."""
         done = [p for b, p in _complete_batches(self.spark, self.root).items() if b < before]
         if not done:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).withColumn("_batch", F.lit(0).cast("long"))
         batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("long")
-        rows = self.spark.read.schema(self.schema).parquet(*done).withColumn("_batch", batch)
+        return self.spark.read.schema(self.schema).parquet(*done).withColumn("_batch", batch)
+
+    def current(self, before: int = 2 ** 62) -> DataFrame:
+        """The latest rows of every key over the complete batches below ``before``."""
+        rows = self.rows(before)
         latest = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         return rows.join(latest, [*self.key, "_batch"], "left_semi").drop("_batch")

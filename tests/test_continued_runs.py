@@ -82,6 +82,7 @@ def test_cycles_build_on_each_other(spark):
 @pytest.mark.parametrize("job,table,order", [
     (jobs.stream_merge_leases, "lease_log", "seq"), (jobs.stream_login_mappings, "lease_log", "seq"),
     (jobs.stream_active_devices_hourly, "lease_log", "seq"), (jobs.stream_presence_sessions, "lease_log", "seq"),
+    (jobs.firewall_identity_timeline, "lease_log", "seq"),
     (jobs.sync_stream_responses, "lease_responses", "response_id"),
     (jobs.stream_firewall_status, "system_responses", "report_id")])
 def test_streams_take_up_new_files(spark, job, table, order):
@@ -93,7 +94,7 @@ def test_streams_take_up_new_files(spark, job, table, order):
     for part in (F.col(order) <= (lo + hi) // 2, F.col(order) > (lo + hi) // 2):
         rows.where(part).write.mode("append").parquet(f"{folder}/{table}.parquet")
         result = job(spark, folder, work=work)
-    made_up = ["uid"] if job is not jobs.stream_firewall_status else []
+    made_up = ["uid"] if "uid" in result.columns and job is not jobs.stream_firewall_status else []
     assert rows_of(result.drop(*made_up)) == rows_of(job(spark, given).drop(*made_up))
 
 

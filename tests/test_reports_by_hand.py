@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from leaselens.operators import changes, contacts, past_exports, reports, sites, vendors
+from leaselens.operators import changes, contacts, past_exports, reports, sites, timeline, vendors
 from leaselens.sources.tables import DEVICES, SCHEMAS, STATUS_FIELDS
 
 T1, T2 = dt.datetime(2025, 12, 30, 9), dt.datetime(2025, 12, 31, 9)
@@ -125,3 +125,16 @@ def test_contacts_over_midnight_and_at_one_instant(spark, devices):
             enumerate((m, f, h) for m, f, hours in seen for h in hours)]
     got = contacts.stranger_contacts(spark.createDataFrame(rows, LEASES), devices).collect()
     assert {tuple(r) for r in got} == {("new", "stdoor", at(23), at(25), 7200.0), ("new", "stlamp", at(25), at(25), 0.0)}
+
+
+def test_mappings_are_renewed_replaced_and_forgotten(spark, devices):
+    def at(minute):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(minutes=minute)
+
+    seen = [(0, "m1", "pc"), (45, "m1", "pc"), (60, "m2", "blank"), (75, "m2", "tv"), (120, "m1", "pc"), (166, "m1", "pc")]
+    rows = [(i, at(t), 1, "e", mac, NET + 1, host, at(0)) for i, (t, mac, host) in enumerate(seen)]
+    rows.append((9, at(0), 1, "e", "m3", NET + 1, "older", at(-5)))  # the same poll, an older lease
+    reports_ = timeline.address_reports(spark.createDataFrame(rows, LEASES))
+    got = {tuple(r)[1:] for r in timeline.identity_timeline(reports_, devices).collect()}
+    assert got == {("10.0.0.1", "pc", at(0), at(75), False), ("10.0.0.1", "tv", at(75), at(120), False),
+                   ("10.0.0.1", "pc", at(120), at(165), True), ("10.0.0.1", "pc", at(166), at(211), True)}
