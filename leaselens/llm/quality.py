@@ -25,8 +25,6 @@ TRAINING_ROWS = 20_000
 DICTIONARY_BYTES = 65_536
 #: Long texts are compressed piece by piece, so that the dictionary counts throughout.
 PIECE_BYTES = 4_096
-#: Pieces that a single text may give to a dictionary; all of a text is scored.
-PIECES_PER_TEXT = 8
 LEVEL = 3
 
 
@@ -35,17 +33,9 @@ def pieces(text: str) -> list[bytes]:
     return [data[i:i + PIECE_BYTES] for i in range(0, max(len(data), 1), PIECE_BYTES)]
 
 
-def spread_pieces(text: str, most: int = PIECES_PER_TEXT) -> list[bytes]:
-    """At most ``most`` pieces, evenly spread from the first to the last."""
-    parts = pieces(text)
-    if len(parts) <= most:
-        return parts
-    return [parts[i * (len(parts) - 1) // (most - 1)] for i in range(most)]
-
-
 def build_dictionary(texts: list[str]) -> bytes:
     """A dictionary of the strings that the texts share; empty if they are too few."""
-    samples = [p for t in texts for p in spread_pieces(t) if len(p) >= 8]
+    samples = [p for t in texts for p in pieces(t)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too little text to train on: use it as it is
