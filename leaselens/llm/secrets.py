@@ -66,12 +66,15 @@ def link_parts(scanned: DataFrame, scope: int = SCOPE) -> DataFrame:
     endpoint will do); an endpoint needs both an identifier and a secret.  The
     spans come without their values, which long parts would repeat in each cell.
     """
+    def marked(spans: str, weak: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(weak).alias("is_weak")))
+
     by = ["doc_id", "text_key"]
     parts = (scanned.where(F.size("weak") > 0)
-             .select(*by, F.explode(F.concat("base", "weak")).alias("span"), F.col("weak").alias("weak"))
-             .select(*by, F.col("span").withField("value", F.lit(None).cast("string")).alias("span"),
-                     F.array_contains("weak", F.col("span")).alias("is_weak"), part_of(F.col("span.kind")).alias("part"),
-                     F.floor(F.col("span.start") / scope).alias("from"), F.floor(F.col("span.end") / scope).alias("to"))
+             .select(*by, F.explode(F.concat(marked("base", False), marked("weak", True))).alias("found"))
+             .select(*by, F.col("found.span").withField("value", F.lit(None).cast("string")).alias("span"),
+                     F.col("found.is_weak").alias("is_weak"), part_of(F.col("found.span.kind")).alias("part"),
+                     F.floor(F.col("found.span.start") / scope).alias("from"), F.floor(F.col("found.span.end") / scope).alias("to"))
              .distinct())
     cells = (parts.withColumn("cell", F.explode(F.sequence("from", "to"))).groupBy(*by, "cell", "part")
              .agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
