@@ -23,7 +23,6 @@ from leaselens.llm.common import fold, read, training_sample
 BITS = 21
 TRAINING_ROWS = 20_000
 EPOCHS = 6
-MIN_TEXTS = 3  # features seen in fewer training texts are not learnt
 MEMO_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
@@ -50,23 +49,15 @@ def features(text: str, memo: WordHashes, bits: int = BITS) -> np.ndarray:
     return ((np.concatenate(parts) * _SPREAD) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def ftrl(texts: list[str], labels: np.ndarray, *, bits: int = BITS, epochs: int = EPOCHS,
-         min_texts: int = MIN_TEXTS, alpha: float = 1.0, beta: float = 1.0, l1: float = 12.0,
-         l2: float = 0.0):
+def ftrl(rows: list[np.ndarray], labels: np.ndarray, *, bits: int = BITS, epochs: int = EPOCHS,
+         alpha: float = 1.0, beta: float = 1.0, l1: float = 12.0, l2: float = 0.0):
     """Learn (weights, bias) by FTRL-proximal, passing over the rows in the order given.
 
-    Every row updates only the coordinates present in it:
+    A row is the array of its features and updates only those coordinates:
     ``z += g - (sqrt(n + g^2) - sqrt(n)) / alpha * w``, ``n += g^2``, and the
     weight is zero while ``|z| <= l1``.  The rarer class counts for more, so
-    that both classes pull equally.  Features of fewer than ``min_texts`` texts
-    would only memorise single rows and are left out.
+    that both classes pull equally.
     """
-    memo = WordHashes()
-    rows = [np.unique(features(t, memo, bits)).astype(np.int32) for t in texts]
-    seen = np.zeros(1 << bits, np.int32)
-    for idx in rows:
-        seen[idx] += 1
-    rows = [idx[seen[idx] >= min_texts] for idx in rows]
     z, n = np.zeros(1 << bits), np.zeros(1 << bits)
     rate = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
     weight = (0.5 / (1 - rate), 0.5 / rate)
@@ -121,16 +112,24 @@ def train(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS,
           epochs: int = EPOCHS, bits: int = BITS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents, in one task that the bound keeps small.
 
+    Texts become lists of features before that task gets them: however long a
+    text is, it has at most ``2 ** bits`` different ones.
     Rows without an id or a label are left out; with no labelled rows at all
     every text scores one half.
     """
+    def describe(texts: pd.Series) -> pd.Series:
+        memo = WordHashes()
+        return texts.map(lambda text: np.unique(features(text, memo, bits)).astype(np.int32))
+
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", key=lambda s: s.map(lambda d: zlib.crc32(str(d).encode())))
-        w, bias = ftrl(group["text"].tolist(), group["label"].to_numpy(float), bits=bits, epochs=epochs)
+        w, bias = ftrl(group["features"].tolist(), group["label"].to_numpy(float), bits=bits, epochs=epochs)
         idx = np.flatnonzero(w)
         return pd.DataFrame({"i": np.append(idx, -1), "w": np.append(w[idx], bias)})
 
-    learnt = (training_sample(docs, labels, "toxic", rows).groupBy(F.lit(0).alias("all"))
+    sample = training_sample(docs, labels, "toxic", rows).select(
+        "doc_id", "label", F.pandas_udf(describe, "array<int>")("text").alias("features"))
+    learnt = (sample.groupBy(F.lit(0).alias("all"))
               .applyInPandas(fit, "i long, w double").toPandas())
     bias = learnt.loc[learnt["i"] < 0, "w"]
     learnt = learnt[learnt["i"] >= 0]
