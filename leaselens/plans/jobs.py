@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from leaselens.config import DEFAULT_AS_OF, new_output_dir
 from leaselens.functions import ip_from_text, valid_ip_text
 from leaselens.operators import (
-    approx, asof, changes, components, contacts, export, groups, history, identities, ingest, mappings,
-    past_exports, reports, retention, sites, status, usage, vendors,
+    address_blocks, approx, asof, changes, components, contacts, export, groups, history, identities, ingest, mappings,
+    past_exports, reports, retention, sites, spans_of_days, status, usage, vendors,
 )
 from leaselens.plans import monthly, sync
 from leaselens.streaming import jobs as streams
 from leaselens.streaming import replay
+from leaselens.streaming.state import SnapshotState
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table, read_tables, spread, table_path, write_table
 
@@ -206,6 +207,11 @@ def group_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _t(spark, tables_dir, "devices"))
 
 
+def group_address_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest address blocks that cover each group's devices and nothing else."""
+    return address_blocks.group_address_blocks(_t(spark, tables_dir, "group_members"), _t(spark, tables_dir, "devices"))
+
+
 def member_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named devices that could be added to group 1."""
     return groups.member_candidates(_t(spark, tables_dir, "devices"),
@@ -502,6 +508,19 @@ def approx_distinct_macs_daily(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_distinct_macs_daily(_typed(spark, tables_dir, "polled_at firewall_id mac"))
 
 
+def distinct_devices_any_span(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Approximate distinct MACs per firewall over the 7, 30 and 90 days up to each day.
+
+    The daily sketches are stored.  With ``work``, a folder of earlier runs, the
+    log given is added to the newest ones there, so it need hold new entries only.
+    """
+    leases = _typed(spark, tables_dir, "polled_at firewall_id mac")
+    kept = SnapshotState(spark, f"{work or new_output_dir(spark, 'distinct_devices')}/daily_sketches",
+                         spans_of_days.SKETCHES)
+    sketches = kept.write_next(spans_of_days.daily_sketches(leases, kept.read_latest()))
+    return spans_of_days.distinct_devices(sketches)
+
+
 def approx_renewal_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate renewal-gap quantiles per interface."""
     return approx.approx_renewal_gap_quantiles(_typed(spark, tables_dir, "seq mac lease_time interface"))

@@ -62,6 +62,10 @@ class SnapshotState:
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def write_next(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the snapshot that follows the newest one."""
+        return self.write(df, max(_complete_batches(self.spark, self.root), default=-1) + 1)
+
 
 class ChangeLog:
     """Append-only per-batch change sets under ``root``.
