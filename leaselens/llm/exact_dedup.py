@@ -1,15 +1,15 @@
 """Exact duplicates through an extendible-hash index kept in shared files.
 
 The index holds one entry per document: a 64-bit key of its normalised text,
-the text's SHA-256 and its length, but not the text.  Buckets are prefixes of
-the key.  The directory starts with one bucket and doubles while some bucket
-holds more keys than one task should own; a bucket that already fits keeps its
-shorter prefix.  The entries are written in key order by bucket, so each
-writing task owns a range of keys.
-
-Keys that occur more than once are chains.  Only their texts are read again,
-and Spark groups them by the texts themselves, which compares them byte by
-byte: equal keys of different texts fall apart there.
+the text's SHA-256 and its length, but not the text.  Keys that occur more than
+once are chains, and only their texts are read again.
+
+Buckets are prefixes of the key.  The directory starts with one bucket and
+doubles while some bucket holds more text than one task should own; a bucket
+that already fits keeps its shorter prefix.  Each bucket is owned by one task,
+which gets the texts of its chains and compares them byte by byte: equal keys
+of different texts fall apart there.  A chain that alone is too large for a
+bucket is dealt out in parts, whose counts are added up.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from leaselens.llm.common import read, stored
 
-BUCKET_KEYS = 500_000
-#: Keys of chains that may be sent to every task: 16 bytes each.
+#: Text that one task should own.
+BUCKET_BYTES = 16 << 20
+#: Keys of chains that may be sent to every task: 32 bytes each.
 SENT_KEYS = 1_000_000
 KEY_BITS = 64
+MAX_DEPTH = 24
 
 
 def normalised(text: Column | str) -> Column:
@@ -37,72 +39,84 @@ def prefix(key: Column | str, depth: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(key, half), half - depth)
 
 
-def directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, int]:
-    """(slot, depth, bucket) rows and the global depth: which bucket each slot leads to.
+def directory(chains: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
+    """(slot, bucket) rows and the global depth: which bucket each slot leads to.
 
-    ``keys`` has the distinct keys.  The global depth grows until every bucket
-    fits (or the bits run out); then each slot leads to the shortest prefix
-    that fits, so several slots share a bucket that never had to split.
+    ``chains`` has distinct keys and their bytes.  The global depth grows until
+    every bucket fits (or ``MAX_DEPTH`` is reached); then each slot leads to the
+    shortest prefix that fits, so several slots share a bucket that never had
+    to split.
     """
     depth = 0
-    while depth < 24:
-        fullest = keys.groupBy(prefix("key", depth)).count().agg(F.max("count")).first()[0] or 0
-        if fullest <= bucket_keys:
+    while depth < MAX_DEPTH:
+        fullest = chains.groupBy(prefix("key", depth)).agg(F.sum("bytes").alias("n")).agg(F.max("n")).first()[0] or 0
+        if fullest <= bucket_bytes:
             break
-        depth += max(1, (fullest // bucket_keys).bit_length() - 1)
-    slots = keys.groupBy(prefix("key", depth).alias("slot")).agg(F.count("*").alias("n"))
+        depth = min(MAX_DEPTH, depth + max(1, (fullest // bucket_bytes).bit_length() - 1))
+    slots = chains.groupBy(prefix("key", depth).alias("slot")).agg(F.sum("bytes").alias("n"))
     levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth"))
-    levels = levels.withColumn("bucket", F.expr(f"shiftright(slot, {depth} - depth)"))
-    fits = (levels.groupBy("depth", "bucket").agg(F.sum("n").alias("n"))
-            .where((F.col("n") <= bucket_keys) | (F.col("depth") == depth)).drop("n"))
-    return (levels.drop("n").join(fits, ["depth", "bucket"]).groupBy("slot")
-            .agg(F.min(F.struct("depth", "bucket")).alias("b")).select("slot", "b.depth", "b.bucket")), depth
+    levels = levels.withColumn("at", F.expr(f"shiftright(slot, {depth} - depth)"))
+    fits = (levels.groupBy("depth", "at").agg(F.sum("n").alias("n"))
+            .where((F.col("n") <= bucket_bytes) | (F.col("depth") == depth)).drop("n"))
+    return (levels.drop("n").join(fits, ["depth", "at"]).groupBy("slot")
+            .agg(F.min(F.struct("depth", "at")).alias("bucket"))), depth
 
 
-def build_index(docs: DataFrame, key: Column | None = None,
-                bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """The index entries (doc_id, key, text_sha256, bytes, bucket), read from shared files.
+def build_index(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """The index entries (doc_id, key, text_sha256, bytes), read from shared files.
 
     ``key`` may replace the 64-bit hash of the column ``norm``.
     """
     text = docs.select("doc_id", normalised("text").alias("norm"))
-    entries = stored(text.select(
+    return stored(text.select(
         "doc_id", (F.xxhash64("norm") if key is None else key).alias("key"),
         F.sha2(F.encode("norm", "UTF-8"), 256).alias("text_sha256"),
-        F.octet_length("norm").cast("long").alias("bytes")), "text_entries")
-    slots, depth = directory(entries.select("key").distinct(), bucket_keys)
-    slots = slots.select("slot", F.struct("depth", "bucket").alias("bucket"))  # one row per half-full task
-    placed = entries.withColumn("slot", prefix("key", depth)).join(F.broadcast(slots), "slot").drop("slot")
-    return stored(placed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id"), "text_index")
+        F.octet_length("norm").cast("long").alias("bytes")), "text_index")
 
 
-def duplicate_groups(docs: DataFrame, index: DataFrame, key: Column | None = None) -> DataFrame:
-    """text_sha256, key, keep_id and group_size of every text that occurs more than once.
+def owned_chains(index: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """key, owner and parts of every key that occurs more than once.
+
+    ``owner`` numbers the bucket.  A chain larger than a bucket has an owner
+    of its own and is dealt out in ``parts``.
+    """
+    chains = stored(index.groupBy("key").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+                    .where("n > 1").drop("n"), "text_chains")
+    small, large = chains.where(F.col("bytes") <= bucket_bytes), chains.where(F.col("bytes") > bucket_bytes)
+    slots, depth = directory(small, bucket_bytes)
+    return stored(
+        small.withColumn("slot", prefix("key", depth)).join(slots, "slot")
+        .select("key", F.xxhash64("bucket").alias("owner"), F.lit(1).cast("long").alias("parts"))
+        .union(large.select("key", F.xxhash64("key"), F.ceil(F.col("bytes") / bucket_bytes))), "text_owners")
+
+
+def duplicate_groups(docs: DataFrame, chains: DataFrame, key: Column | None = None) -> DataFrame:
+    """key, text_sha256, keep_id and group_size of every text that occurs more than once.
 
     While the keys of chains are few, every task gets them and passes over all
-    other texts; beyond that bound all texts are grouped.  Either way copies are
-    counted before they are shuffled.
+    other texts; beyond that bound Spark joins them by key.
     """
-    chains = stored(index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "text_chains")
     text = docs.select("doc_id", normalised("text").alias("norm"))
     text = text.withColumn("key", F.xxhash64("norm") if key is None else key)
-    if chains.count() <= SENT_KEYS:
-        text = text.join(F.broadcast(chains), "key", "left_semi")
-    return (text.groupBy("key", "norm").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-            .where("group_size > 1")
-            .select("key", F.sha2(F.encode("norm", "UTF-8"), 256).alias("text_sha256"), "keep_id", "group_size"))
+    text = text.join(F.broadcast(chains) if chains.count() <= SENT_KEYS else chains, "key")
+    owner = ["owner", "part"]
+    return (text.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .repartition(*owner).groupBy(*owner, "key", "norm")  # grouped where the owner is, without another shuffle
+            .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n"))
+            .groupBy("key", F.sha2(F.encode("norm", "UTF-8"), 256).alias("text_sha256"))
+            .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size")).where("group_size > 1"))
 
 
 def find_duplicates(docs: DataFrame, key: Column | None = None,
-                    bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+                    bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """doc_id, keep_id, group_size, kept, text_sha256 and bytes, one row per document.
 
     The smallest doc_id of equal texts stays.  Null texts equal empty ones.  A
     null doc_id stays only if its text has no other id; rows that repeat a
     doc_id with its text count as copies and share its fate.
     """
-    index = build_index(docs, key, bucket_keys)
-    groups = stored(duplicate_groups(docs, index, key), "text_groups")
+    index = build_index(docs, key)
+    groups = stored(duplicate_groups(docs, owned_chains(index, bucket_bytes), key), "text_groups")
     groups = groups.select(F.col("key").alias("g_key"), F.col("text_sha256").alias("g_sha"),
                            F.col("keep_id").alias("g_keep"), F.col("group_size").alias("g_size"))
     keep = F.when(F.col("g_sha").isNull(), F.col("doc_id")).otherwise(F.col("g_keep"))

@@ -57,7 +57,7 @@ def test_filters_keep_the_columns(spark, odd):
 
 def test_colliding_keys_are_told_apart_by_their_texts(spark, odd):
     plain = {tuple(r) for r in exact_dedup.find_duplicates(odd).collect()}
-    weak = exact_dedup.find_duplicates(odd, key=F.xxhash64("norm") % 2, bucket_keys=1)
+    weak = exact_dedup.find_duplicates(odd, key=F.xxhash64("norm") % 2, bucket_bytes=1)
     assert {tuple(r) for r in weak.collect()} == plain
 
 
