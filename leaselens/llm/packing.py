@@ -38,10 +38,11 @@ class WordEncoder(dict):
     are those of its words in order.  A word is cut by the tokenizer's own
     pattern and each part is looked up or encoded once.  Words with characters
     whose class depends on the Unicode version, or with a special token, go to
-    the tokenizer as they are.
+    the tokenizer as they are.  A vocabulary with other rules is refused.
     """
 
     plain = regex.compile(r"[\0-\u0557]+")
+    sample = "It's 12 o'clock,\t\u00c9T\u00c9  in 2024!\n\nWE'LL see --  x_y"
     parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, vocabulary: str):
@@ -55,6 +56,8 @@ class WordEncoder(dict):
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes shown as themselves
         hidden = [b for b in range(256) if b not in shown]
         self.shown = dict(zip(shown, shown, strict=True)) | {b: 256 + i for i, b in enumerate(hidden)}
+        if self.encode(self.sample) != self.whole(self.sample):
+            raise ValueError(f"{vocabulary} does not cut texts into lower-case words without white space")
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaselens.llm.common import fold, read, training_sample
+from leaselens.llm.common import fold, read, stored, training_sample
 
 TRAINING_ROWS = 20_000
+TRAINING_BYTES = 128 << 20
 DICTIONARY_BYTES = 65_536
 #: Long texts are compressed piece by piece, so that the dictionary counts throughout.
 PIECE_BYTES = 4_096
@@ -98,24 +99,48 @@ class QualityModel:
         return F.pandas_udf(scores, "double")(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents, in one task that the bound keeps small.
+def training_thirds(sample: DataFrame, size: int) -> DataFrame:
+    """doc_id and third (0 to 2) of the labelled documents to learn from.
 
-    Two rows in three build the dictionaries and the third calibrates.  With no
-    labelled rows every text scores one half.
+    They are taken in the order of a hash until their texts reach ``size``
+    bytes; one that alone has more than an eighth of that is passed over.
+    ``sample`` has a bounded number of rows, so one task may order their ids.
     """
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id").reset_index(drop=True)
-        build, rest = group[group.index % 3 != 2], group[group.index % 3 == 2]
-        good, bad = (build_dictionary(build.loc[build["label"] == k, "text"].tolist()) for k in (1, 0))
-        w = calibrate(design(rest["text"].tolist(), good, bad), rest["label"].to_numpy(float))
-        return pd.DataFrame({"good": [good], "bad": [bad], "w": [w.tolist()]})
-
-    row = (training_sample(docs, labels, "quality", rows).groupBy(F.lit(0).alias("all"))
-           .applyInPandas(fit, "good binary, bad binary, w array<double>").first())
-    if row is None:
-        return QualityModel(b"", b"", np.zeros(4))
-    return QualityModel(bytes(row["good"]), bytes(row["bad"]), np.array(row["w"]))
+    sized = sample.groupBy("doc_id").agg(F.sum(F.octet_length("text").cast("long")).alias("bytes"))
+    total = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    taken = sized.where(F.col("bytes") <= size // 8).withColumn("total", total).where(F.col("total") <= size)
+    return taken.select("doc_id", ((F.row_number().over(Window.orderBy("doc_id")) - 1) % 3).alias("third"))
+
+
+def train(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_ROWS,
+          size: int = TRAINING_BYTES) -> QualityModel:
+    """Fit on at most ``rows`` labelled documents with at most ``size`` bytes of text.
+
+    Two documents in three build the dictionaries, each in a task of its own.
+    The others calibrate: they are compressed in parallel, and only four
+    numbers of each are gathered.  With no labelled rows every text scores one
+    half.
+    """
+    def build(group: pd.DataFrame) -> pd.DataFrame:
+        texts = group.sort_values(["doc_id", "text"])["text"].tolist()
+        return pd.DataFrame({"label": group["label"].iloc[:1], "dictionary": [build_dictionary(texts)]})
+
+    sample = stored(training_sample(docs, labels, "quality", rows), "quality_sample")
+    sample = stored(sample.join(training_thirds(sample, size), "doc_id"), "quality_thirds")
+    built = {r["label"]: bytes(r["dictionary"]) for r in sample.where("third < 2").groupBy("label")
+             .applyInPandas(build, "label int, dictionary binary").collect()}
+    good, bad = built.get(1, b""), built.get(0, b"")
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"x": design(batch["text"].tolist(), good, bad).tolist(), "label": batch["label"]})
+
+    rest = sample.where("third = 2").mapInPandas(describe, "x array<double>, label int").collect()
+    if not rest:
+        return QualityModel(good, bad, np.zeros(4))
+    rest.sort()
+    return QualityModel(good, bad, calibrate(np.array([r["x"] for r in rest]),
+                                             np.array([r["label"] for r in rest], float)))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

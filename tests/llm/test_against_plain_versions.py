@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import time
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leaselens.llm import exact_dedup, mixing, private_data, secrets, warc
+from leaselens.llm import exact_dedup, mixing, packing, private_data, quality, secrets, warc
 from leaselens.llm.spans import report
 
 DOCS = "doc_id long, text string, source string, base string, spans int"
@@ -145,3 +146,46 @@ def test_digests_of_archived_pages(spark, tmp_path):
         want.add((i, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
                   "response" if kept == i else "revisit", None if kept == i else kept))
     assert {tuple(r)[:5] for r in warc.round_trip(pages, f"file://{tmp_path}/a").collect()} == want
+
+
+def test_buckets_own_chains_and_large_chains_are_dealt_out(spark):
+    texts = [f"text {i % 40}" + " and more" * (i % 7) for i in range(400)] + ["the same again"] * 300 + [None, ""]
+    docs = docs_of(spark, texts)
+    owners = exact_dedup.owned_chains(exact_dedup.build_index(docs), bucket_bytes=2_000).collect()
+    sizes = Counter(t or "" for t in texts)
+    assert len(owners) == sum(n > 1 for n in sizes.values())
+    assert [r["parts"] for r in owners if r["parts"] > 1] == [3]  # 300 times 14 bytes
+    assert 5 < len({r["owner"] for r in owners}) < len(owners)
+    want = {tuple(r) for r in exact_dedup.find_duplicates(docs).collect()}
+    assert {tuple(r) for r in exact_dedup.find_duplicates(docs, bucket_bytes=2_000).collect()} == want
+    assert {(i, size) for i, _, size, *_ in want} == {(i, sizes[t or ""]) for i, t in enumerate(texts)}
+
+
+def test_quality_scores_equal_a_plain_model(spark):
+    # made-up texts: bad ones shout
+    rng, words = np.random.default_rng(5), "the quick brown fox jumps over one lazy dog while it rains".split()
+    texts = [" ".join(rng.choice(words, 60)) for _ in range(300)]
+    texts = [t.upper() + "!!!" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    labels = [int(i % 3 != 0) for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(labels)), "doc_id long, quality int")
+    model = quality.train(docs_of(spark, texts), table)
+    build = [i for i in range(300) if i % 3 != 2]
+    good, bad = (quality.build_dictionary([texts[i] for i in build if labels[i] == k]) for k in (1, 0))
+    assert (model.good, model.bad) == (good, bad)
+    rest = [i for i in range(300) if i % 3 == 2]
+    w = quality.calibrate(quality.design([texts[i] for i in rest], good, bad), np.array([labels[i] for i in rest], float))
+    got = [r[0] for r in docs_of(spark, texts).orderBy("doc_id").select(model.column("text")).collect()]
+    assert np.allclose(got, quality.logistic(quality.design(texts, good, bad) @ w), atol=1e-6)
+
+
+def test_training_text_is_bounded_by_bytes(spark):
+    sample = docs_of(spark, ["x" * (5_000 if i == 7 else 100) for i in range(100)])
+    taken = [r["doc_id"] for r in quality.training_thirds(sample, 4_000).collect()]
+    assert len(taken) == 40 and 7 not in taken
+
+
+def test_a_vocabulary_with_other_rules_is_refused():
+    folder = os.environ["TOKENIZER_DIR"]
+    packing.WordEncoder(os.path.join(folder, "word_bpe_49k.json"))
+    with pytest.raises(ValueError, match="does not cut"):
+        packing.WordEncoder(os.path.join(folder, "byte_bpe_50k.json"))
