@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
+from urllib.parse import unquote_plus
+from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from leaselens.operators import changes, contacts, past_exports, reports, sites, timeline, vendors
+from leaselens.operators import changes, contacts, export, past_exports, reports, sites, timeline, vendors
 from leaselens.sources.tables import DEVICES, SCHEMAS, STATUS_FIELDS
 
 T1, T2 = dt.datetime(2025, 12, 30, 9), dt.datetime(2025, 12, 31, 9)
@@ -138,3 +143,25 @@ def test_mappings_are_renewed_replaced_and_forgotten(spark, devices):
     got = {tuple(r)[1:] for r in timeline.identity_timeline(reports_, devices).collect()}
     assert got == {("10.0.0.1", "pc", at(0), at(75), False), ("10.0.0.1", "tv", at(75), at(120), False),
                    ("10.0.0.1", "pc", at(120), at(165), True), ("10.0.0.1", "pc", at(166), at(211), True)}
+
+
+def test_documents_written_in_pieces_equal_those_of_one_row(spark, tmp_path, monkeypatch):
+    """No row holds a whole document or roster, and the files of a site still join to its document."""
+    monkeypatch.setattr(export, "PIECE_MEMBERS", 3)
+    held = spark.createDataFrame([(f, f"m{i}", f"a&b {i}", f"10.0.{i % 3}.{i}") for f in (1, 2) for i in range(30 * f)],
+                                 "firewall_id long, mac string, name string, ip string")
+    rosters = spark.createDataFrame([("kids", [f"tv<{i:02}" for i in range(10)]), ("none", []), ("one", ["pc"]), (None, ["x"])],
+                                    "group_name string, members array<string>")
+    want = {r.firewall_id: r.document for r in sites.site_documents(held, rosters, [1, 2, 3]).collect()}
+    folder = sites.write_site_documents(held, rosters, [1, 2, 3], f"{tmp_path}/sites")
+    for site, document in want.items():
+        files = sorted(glob.glob(f"{folder}/shard={site}/*/*.gz"))
+        lines = [line for f in files for line in gzip.open(f, "rt").read().splitlines()]
+        assert max(map(len, lines)) < 120
+        assert ElementTree.canonicalize("".join(lines)) == ElementTree.canonicalize(document)
+    logins = held.where("firewall_id = 1").select(F.lit(0).alias("shard"), F.xxhash64("mac").alias("uid"), "name", "ip")
+    folder = export.write_in_pieces(export.pieces(logins, rosters, [0]), f"{tmp_path}/bodies", encode=True)
+    body = "".join(open(f).read() for f in sorted(glob.glob(f"{folder}/shard=0/*/*.txt")))
+    assert body.startswith("type=user-id&cmd=%3Cuid-message") and "\n" not in body
+    plain = unquote_plus(body.removeprefix("type=user-id&cmd=")).replace("\n", "")
+    assert ElementTree.canonicalize(plain) == ElementTree.canonicalize(want[1])
