@@ -22,9 +22,10 @@ _LEASE_TIME = r"^\S+\s+[A-Za-z]{3}\s+[0-9]{1,2}\s+[0-9]{2}:[0-9]{2}:[0-5][0-9]\s
 
 _WS = " \t\n\r\u000b\u000c"
 
-# English month abbreviations in calendar order, as the firewall writes them.
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
-          "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# English month abbreviations in calendar order, in lower case: ``initcap``
+# looks for word boundaries in every text, which costs more than all other parsing.
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun",
+          "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 def _col(c) -> Column:
@@ -63,14 +64,22 @@ def valid_ip_text(c) -> Column:
     return F.coalesce(strip_ws(c).rlike(_IPV4), F.lit(False))
 
 
-def ip_from_text(c) -> Column:
-    """Unsigned IPv4 number of dotted text, NULL when the text is not valid."""
-    t = strip_ws(c)
-    parts = F.split(t, r"\.")
+def ip_parts(c) -> Column:
+    """The four octets of dotted text, NULL when the text is not valid."""
+    return F.when(valid_ip_text(c), F.split(strip_ws(c), r"\."))
+
+
+def ip_from_parts(parts) -> Column:
+    """Unsigned IPv4 number of ``ip_parts``."""
     num = F.lit(0).cast("long")
     for i, weight in enumerate((16777216, 65536, 256, 1)):
-        num = num + F.get(parts, i).try_cast("long") * F.lit(weight)
-    return F.when(F.coalesce(t.rlike(_IPV4), F.lit(False)), num)
+        num = num + F.get(_col(parts), i).try_cast("long") * F.lit(weight)
+    return num
+
+
+def ip_from_text(c) -> Column:
+    """Unsigned IPv4 number of dotted text, NULL when the text is not valid."""
+    return ip_from_parts(ip_parts(c))
 
 
 def ip_text(c) -> Column:
@@ -87,6 +96,24 @@ def ip_text(c) -> Column:
     return F.concat(*parts)
 
 
+def lease_time_parts(c) -> Column:
+    """Weekday, month, day, time and year of a lease time text, NULL when it has another form."""
+    t = strip_ws(c)
+    return F.when(t.rlike(_LEASE_TIME), F.split(t, r"\s+", 5))
+
+
+def lease_time_from_parts(parts) -> Column:
+    """The time that ``lease_time_parts`` give, NULL for impossible dates."""
+    p = _col(parts)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.get(p, 1)))
+    # ISO text cast to TIMESTAMP_NTZ: no time zone is involved, so a wall-clock
+    # time is kept exactly in any session zone; try_cast gives NULL for
+    # impossible dates such as Feb 30.
+    iso = F.concat(F.get(p, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+                   F.lpad(F.get(p, 2), 2, "0"), F.lit(" "), F.get(p, 3))
+    return iso.try_cast("timestamp_ntz")
+
+
 def lease_time_from_text(c) -> Column:
     """Parse the firewall's lease time text, e.g. ``Mon Mar  4 09:00:00 2024\\n``.
 
@@ -94,15 +121,7 @@ def lease_time_from_text(c) -> Column:
     one.  The weekday is not checked.  Unreadable text (junk, impossible dates,
     empty text) gives NULL; callers decide what NULL input means.
     """
-    t = strip_ws(c)
-    p = F.split(t, r"\s+", 5)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.initcap(F.get(p, 1)))
-    # ISO text cast to TIMESTAMP_NTZ: no time zone is involved, so a wall-clock
-    # time is kept exactly in any session zone; try_cast gives NULL for
-    # impossible dates such as Feb 30.
-    iso = F.concat(F.get(p, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
-                   F.lpad(F.get(p, 2), 2, "0"), F.lit(" "), F.get(p, 3))
-    return F.when(t.rlike(_LEASE_TIME), iso.try_cast("timestamp_ntz"))
+    return lease_time_from_parts(lease_time_parts(c))
 
 
 def wall_hour(c) -> Column:

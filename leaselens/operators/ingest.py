@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from leaselens.functions import (
     fold,
-    ip_from_text,
-    lease_time_from_text,
+    ip_from_parts,
+    ip_parts,
+    lease_time_from_parts,
+    lease_time_parts,
     sentinel,
     strip_ws,
-    valid_ip_text,
 )
 from leaselens.operators.keys import max_key
 from leaselens.sources.tables import DEVICE_COLUMNS
@@ -41,15 +42,21 @@ def classify_leases(raw: DataFrame) -> DataFrame:
     ``reason`` is 'bad_ip' when the address is missing or not IPv4 (checked
     first), 'bad_time' when a lease time is present but unreadable, else NULL.
     A missing lease time is a reservation and gets the sentinel time.
+
+    Each text is split in a step of its own and read in the next, because an
+    expression that uses the parts several times would split anew for each use.
     """
-    parsed = lease_time_from_text("leasetime")
-    return raw.select(
-        "*",
-        F.when(~valid_ip_text("ip"), F.lit("bad_ip"))
+    split = raw.select("*", ip_parts("ip").alias("_octets"), lease_time_parts("leasetime").alias("_time_parts"))
+    read = split.select(*raw.columns, ip_from_parts("_octets").alias("ip_num"),
+                        lease_time_from_parts("_time_parts").alias("_parsed"))
+    parsed = F.col("_parsed")
+    return read.select(
+        *raw.columns,
+        F.when(F.col("ip_num").isNull(), F.lit("bad_ip"))
         .when(F.col("leasetime").isNotNull() & parsed.isNull(), F.lit("bad_time"))
         .alias("reason"),
         normal_mac("mac").alias("_mac"),
-        ip_from_text("ip").alias("ip_num"),
+        "ip_num",
         F.when((F.col("hostname").isNull()) | (F.col("hostname") == F.lit("")), F.lit("blank"))
         .otherwise(F.col("hostname")).alias("_hostname"),
         F.when(F.col("leasetime").isNull(), sentinel()).otherwise(parsed).alias("lease_time"),
@@ -85,30 +92,27 @@ def normalize_leases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def classified_rows(raw: DataFrame) -> DataFrame:
-    """Typed and raw columns of every entry, with ``rejected`` and ``reason``.
+    """Typed columns of every entry, with ``rejected``, ``reason`` and, for rejects, the raw columns.
 
-    Written once (partitioned by ``rejected``), it yields both the typed
-    leases and the quarantine from a single parse; see ``split_classified``.
+    Written once, it yields both the typed leases and the quarantine from a
+    single parse; see ``split_classified``.
     """
     c = classify_leases(raw)
     extra = [x for x in ("polled_at",) if x in raw.columns]
+    as_given = [F.when(F.col("reason").isNotNull(), F.col(x)).alias(f"raw_{x}") for x in ("ip", "mac", "hostname", "leasetime")]
     return c.select(
         "seq", "poll_id", "firewall_id", "interface", *extra,
         F.col("_mac").alias("mac"), "ip_num", F.col("_hostname").alias("hostname"),
         "lease_time", F.lit("FW").alias("source"),
-        F.col("ip").alias("raw_ip"), F.col("mac").alias("raw_mac"),
-        F.col("hostname").alias("raw_hostname"), F.col("leasetime").alias("raw_leasetime"),
-        "reason", F.col("reason").isNotNull().alias("rejected"),
+        *as_given, "reason", F.col("reason").isNotNull().alias("rejected"),
     )
 
 
 def split_classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed leases, rejects) from ``classified_rows`` output (e.g. read back)."""
     extra = [x for x in ("polled_at",) if x in rows.columns]
-    # a partition column reads back as text ('true'/'false'); the cast serves both
-    rejected = F.col("rejected").cast("boolean")
-    leases = rows.where(~rejected).select(*LEASE_COLUMNS, *extra)
-    rejects = rows.where(rejected).select(
+    leases = rows.where(~F.col("rejected")).select(*LEASE_COLUMNS, *extra)
+    rejects = rows.where("rejected").select(
         "seq", "reason", F.col("raw_ip").alias("ip"), F.col("raw_mac").alias("mac"),
         F.col("raw_hostname").alias("hostname"), F.col("raw_leasetime").alias("leasetime"))
     return leases, rejects

@@ -40,13 +40,15 @@ def export_documents(devices: DataFrame, device_groups: DataFrame, members: Data
 
 
 def write_classified(raw: DataFrame, out_dir: str) -> str:
-    """Parse the raw entries once and write them partitioned by ``rejected``.
+    """Parse the raw entries once, write them all and the rejects, with the reason, to a quarantine.
 
-    ``rejected=true`` is the quarantine (with the reason), ``rejected=false``
-    the typed leases.
+    Entries are written as they come: a folder for each value of ``rejected``
+    would make every task sort its entries first, which takes memory for all of them.
     """
     path = f"{out_dir}/classified_leases"
-    ingest.classified_rows(raw).write.partitionBy("rejected").parquet(path)
+    ingest.classified_rows(raw).write.parquet(path)
+    _, rejects = read_classified(raw.sparkSession, path, raw)
+    rejects.write.parquet(f"{out_dir}/quarantine")
     return path
 
 

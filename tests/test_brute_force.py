@@ -278,6 +278,14 @@ def test_classified_snapshot_splits_into_leases_and_rejects(spark, tmp_path):
     assert sorted(tuple(r) for r in leases.drop("polled_at").collect()) == \
         sorted(tuple(r) for r in want_leases.collect())
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in want_rejects.collect())
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert sorted(tuple(r) for r in quarantine.collect()) == sorted(tuple(r) for r in rejects.collect())
+
+
+def test_each_text_of_a_lease_is_split_once(spark):
+    raw = read_table(spark, tables_dir("odd"), "lease_log")
+    plan = ingest.typed_leases(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2 and "initcap(" not in plan
 
 
 def test_chunk_stitching_does_not_change_results(spark):
