@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.config import DEFAULT_AS_OF
@@ -27,8 +28,7 @@ from leaselens.streaming.state import SnapshotState
 class CycleOutputs:
     devices: DataFrame
     firewall_status: DataFrame
-    documents: DataFrame
-    paths: dict
+    paths: dict  # of all outputs; documents and request bodies are written in pieces
 
 
 def export_documents(devices: DataFrame, device_groups: DataFrame, members: DataFrame,
@@ -76,17 +76,15 @@ def sync_cycle(spark: SparkSession, tables: dict, out_dir: str, as_of=DEFAULT_AS
     refreshed = status.refresh_firewall_status(tables["firewall_status"], reports)
     paths["firewall_status"] = write_table(refreshed, table_path(out_dir, "firewall_status"))
 
-    docs = export_documents(devices, tables["device_groups"], tables["group_members"],
-                            as_of, shards)
-    paths["documents"] = f"{out_dir}/documents"
-    docs.select("document").write.text(paths["documents"])
-    paths["request_bodies"] = f"{out_dir}/request_bodies"
-    export.request_bodies(spark.read.text(paths["documents"]).withColumnRenamed(
-        "value", "document")).write.text(paths["request_bodies"])
+    rosters = groups.rosters_by_name(tables["device_groups"], tables["group_members"], devices)
+    logins, rosters = export.dealt(mappings.login_mappings(devices, as_of), rosters, shards)
+    pieces = export.pieces(logins, rosters, list(range(shards))).persist(StorageLevel.DISK_ONLY)
+    paths["documents"] = export.write_in_pieces(pieces, f"{out_dir}/documents")
+    paths["request_bodies"] = export.write_in_pieces(pieces, f"{out_dir}/request_bodies", encode=True)
+    pieces.unpersist()
     return CycleOutputs(
         devices=devices,
         firewall_status=spark.read.schema(refreshed.schema).parquet(paths["firewall_status"]),
-        documents=spark.read.text(paths["documents"]).withColumnRenamed("value", "document"),
         paths=paths,
     )
 

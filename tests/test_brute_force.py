@@ -13,7 +13,7 @@ import pytest
 
 from leaselens.operators import components, export, groups, ingest, mappings
 from leaselens.plans import jobs
-from leaselens.sources.tables import read_table
+from leaselens.sources.tables import read_table, read_tables
 
 from conftest import canon, rows_of, tables_dir
 
@@ -288,6 +288,19 @@ def test_each_text_of_a_lease_is_split_once(spark):
     assert plan.count("split(") == 2 and "initcap(" not in plan
 
 
+def test_a_cycle_writes_its_document_in_pieces(spark, tmp_path):
+    from leaselens.plans import sync
+
+    tables = read_tables(spark, tables_dir("odd"))
+    out = sync.sync_cycle(spark, tables, str(tmp_path))
+    want = sync.export_documents(out.devices, tables["device_groups"], tables["group_members"]).first().document
+    for name, start in (("documents", ""), ("request_bodies", "type=user-id&cmd=")):
+        text = "".join(f.read_text() for f in sorted((tmp_path / name).glob("shard=0/*/*.txt")))
+        plain = unquote_plus(text) if start else text
+        assert plain.startswith(start) and ET.canonicalize(plain[len(start):].replace("\n", "")) == ET.canonicalize(want)
+    assert spark.read.text(out.paths["documents"]).count() > 5
+
+
 def test_chunk_stitching_does_not_change_results(spark):
     from leaselens.operators import sequences
 
