@@ -1,9 +1,11 @@
 """Write crawled pages as seekable WARC archives and read them back.
 
-Every record is a Zstandard frame of its own, so one record can be read without
-its neighbours.  A seek table closes each archive: a skippable frame that lists
-the compressed and plain size of every frame.  The manifest maps a record to its
-archive, its frame and the offset in that frame.  Pages with a payload that an
+An archive is one run of records, cut into Zstandard frames of equal plain size
+that can each be read alone.  Small records share a frame and are compressed
+together; long ones go on in the next.  A seek table closes each archive: a
+skippable frame that lists the compressed and plain size of every frame.  The
+manifest maps a record to its archive, the frame where it begins and the offset
+in that frame, so one record can be read without the rest.  Pages with a payload that an
 earlier record already holds are written as revisits without it.
 """
 
@@ -26,6 +28,7 @@ from leaselens.config import new_output_dir
 from leaselens.llm.common import read, stored
 
 ARCHIVE_BYTES = 64 * 2 ** 20
+FRAME_BYTES = 2 ** 18
 LEVEL = 3
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 MANIFEST = ("page_id long, archive string, frame long, offset_in_frame long, archive_offset long, "
@@ -54,11 +57,27 @@ def record(page_id: int, url: str | None, payload: bytes, payload_digest: str, r
     return text.encode("utf-8", "surrogatepass") + body + b"\r\n\r\n"
 
 
-def parse(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The named fields and the payload of one record."""
-    head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+def fields_of(head: bytes) -> dict[str, str]:
+    """The named fields of a record's head."""
+    return dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
+
+
+def records_in(frames: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The named fields and the payload of one record after the other; holds one record and one frame."""
+    data, at = bytearray(), 0
+    for frame in frames:
+        del data[:at]
+        at = 0
+        data += frame
+        while (end := data.find(b"\r\n\r\n", at)) >= 0:
+            fields = fields_of(bytes(data[at:end]))
+            stop = end + 4 + int(fields["Content-Length"])
+            if len(data) < stop + 4:
+                break
+            yield fields, bytes(data[end + 4:stop]).partition(b"\r\n\r\n")[2]
+            at = stop + 4
+    if at < len(data):
+        raise ValueError("the archive ends within a record")
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -81,6 +100,14 @@ def read_seek_table(file, size: int) -> list[tuple[int, int, int]]:
     return out
 
 
+def plain_frames(file, table: list[tuple[int, int, int]]) -> Iterator[bytes]:
+    """The plain text of these frames of an open archive."""
+    unpack = zstandard.ZstdDecompressor()
+    for start, packed, plain in table:
+        file.seek(start)
+        yield unpack.decompress(file.read(packed), max_output_size=plain)
+
+
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """page_id and refers_to of the pages whose payload a smaller page_id already has."""
     keyed = pages.select("page_id", F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8")).alias("sha"),
@@ -93,11 +120,11 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0,
-                   archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+                   archive_bytes: int = ARCHIVE_BYTES, frame_bytes: int = FRAME_BYTES) -> DataFrame:
     """Write one record per row of ``pages`` and return the manifest.
 
     ``folder`` must be new and open to every executor.  An archive is closed once
-    it holds ``archive_bytes``.  Each attempt of a task writes under names of its
+    it holds ``archive_bytes``, a frame at ``frame_bytes`` of plain text.  Each attempt of a task writes under names of its
     own and the manifest lists only what completed tasks wrote, so a lost
     executor leaves nothing that is read.
     """
@@ -109,8 +136,22 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0,
         store, root = arrow_fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         squeeze, out, frames, written, listed, name = zstandard.ZstdCompressor(level=LEVEL), None, [], 0, [], ""
+        waiting = bytearray()
+
+        def write_frames(least: int) -> int:
+            """Write what waits in frames while there are ``least`` bytes; returns their compressed size."""
+            at = size = 0
+            while len(waiting) - at >= least:
+                plain = bytes(waiting[at:at + frame_bytes])
+                frame = squeeze.compress(plain)
+                out.write(frame)
+                frames.append((len(frame), len(plain)))
+                at, size = at + len(plain), size + len(frame)
+            del waiting[:at]
+            return size
 
         def close() -> Iterator[pd.DataFrame]:
+            write_frames(1)
             out.write(seek_table(frames))
             out.close()
             yield pd.DataFrame(listed, columns=[c.split()[0] for c in MANIFEST.split(", ")])
@@ -125,12 +166,10 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0,
                 if out is None:
                     name, frames, written, listed = f"pages-{uuid.uuid4().hex}.warc.zst", [], 0, []
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                frame = squeeze.compress(data)
-                out.write(frame)
-                listed.append((page_id, name, len(frames), 0, written,
+                listed.append((page_id, name, len(frames), len(waiting), written,
                                "response" if first is None else "revisit", first))
-                frames.append((len(frame), len(data)))
-                written += len(frame)
+                waiting += data
+                written += write_frames(frame_bytes)
                 if written >= archive_bytes:
                     yield from close()
                     out = None
@@ -144,18 +183,15 @@ def read_records(spark: SparkSession, folder: str, manifest: DataFrame) -> DataF
     """page_id, record_type, refers_to, payload_digest and payload_bytes, as the archives have them.
 
     Each task takes whole archives, finds frames by the seek table and reads
-    them one at a time.  The digest of every stored payload is checked.
+    them one after the other.  The digest of every stored payload is checked.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = arrow_fs.FileSystem.from_uri(folder)
-        unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             for name in batch["archive"]:
                 path, out = f"{root}/{name}", []
                 with store.open_input_file(path) as file:
-                    for start, packed, plain in read_seek_table(file, file.size()):
-                        file.seek(start)
-                        fields, payload = parse(unpack.decompress(file.read(packed), max_output_size=plain))
+                    for fields, payload in records_in(plain_frames(file, read_seek_table(file, file.size()))):
                         sha = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                         kept = fields["WARC-Type"] == "response"
                         if kept and digest(payload) != sha:
@@ -167,20 +203,25 @@ def read_records(spark: SparkSession, folder: str, manifest: DataFrame) -> DataF
                                                  "payload_bytes"]).astype({"refers_to": "Int64", "payload_bytes": "Int64"})
 
     # one row per archive; a number of partitions that is asked for is never merged, however short the names
-    archives = manifest.where("frame = 0").select("archive")
+    archives = manifest.where("frame = 0 and offset_in_frame = 0").select("archive")
     archives = archives.repartition(max(archives.count(), 1), "archive")
     return archives.mapInPandas(scan, "page_id long, record_type string, refers_to long, "
                                       "payload_digest string, payload_bytes long")
 
 
-def read_record(folder: str, archive: str, archive_offset: int) -> tuple[dict[str, str], bytes]:
-    """Fetch a single record by the manifest's offset, without reading the rest of the archive."""
+def read_record(folder: str, archive: str, archive_offset: int, offset_in_frame: int = 0) -> tuple[dict[str, str], bytes]:
+    """Fetch a single record by the manifest's offsets, reading only the frames that hold it."""
     store, root = arrow_fs.FileSystem.from_uri(folder)
     with store.open_input_file(f"{root}/{archive}") as file:
-        starts = {start: (packed, plain) for start, packed, plain in read_seek_table(file, file.size())}
-        packed, plain = starts[archive_offset]
-        file.seek(archive_offset)
-        return parse(zstandard.ZstdDecompressor().decompress(file.read(packed), max_output_size=plain))
+        frames = plain_frames(file, [f for f in read_seek_table(file, file.size()) if f[0] >= archive_offset])
+        data = bytearray(next(frames)[offset_in_frame:])
+        while (end := data.find(b"\r\n\r\n")) < 0:
+            data += next(frames)
+        fields = fields_of(bytes(data[:end]))
+        stop = end + 4 + int(fields["Content-Length"])
+        while len(data) < stop:
+            data += next(frames)
+        return fields, bytes(data[end + 4:stop]).partition(b"\r\n\r\n")[2]
 
 
 def round_trip(pages: DataFrame, folder: str, **options) -> DataFrame:

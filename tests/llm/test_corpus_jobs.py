@@ -147,6 +147,19 @@ def test_archives_round_trip_and_single_reads(spark, tmp_path):
     assert payload.decode() == "<p>é</p>" and fields["WARC-Type"] == "response"
 
 
+def test_records_share_frames_and_long_ones_span_them(spark, tmp_path):
+    htmls = {i: f"<p>{i}</p>" * (1 + 400 * (i % 9 == 0)) for i in range(60)}
+    pages = spark.createDataFrame([(i, "u", h) for i, h in htmls.items()], "page_id long, url string, html string").coalesce(1)
+    folder = f"file://{tmp_path}/a"
+    manifest = warc.write_archives(pages, folder, frame_bytes=1_000).collect()
+    assert len({(r["archive"], r["frame"]) for r in manifest}) < 60 and any(r["offset_in_frame"] for r in manifest)
+    for r in manifest:
+        _, payload = warc.read_record(folder, r["archive"], r["archive_offset"], r["offset_in_frame"])
+        assert payload.decode() == htmls[r["page_id"]]
+    got = warc.round_trip(pages, f"file://{tmp_path}/b", frame_bytes=1_000, archive_bytes=2_000).collect()
+    assert {r["page_id"]: r["payload_bytes"] for r in got} == {i: len(h) for i, h in htmls.items()}
+
+
 def test_nearest_equals_brute_force_with_repeats_and_unusable_rows(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)).astype("float32").tolist()
