@@ -6,8 +6,9 @@ address again and again and hardly anywhere else, the word identifies the
 address even when that is blanked out.  How strongly is measured on the whole
 corpus: the pointwise mutual information of word and person, as a share of
 the person's own information content, less what few shared texts leave in
-doubt.  A person is known by the address that most of their texts have; a word
-seen in one text only says no more about its person than any other word there.  Words above one threshold are generalised, words above a higher one
+doubt.  Every address of a text counts, and those that always occur together are
+one person; a word seen in one text only says no more about its person than any
+other word there.  Words above one threshold are generalised, words above a higher one
 removed.
 """
 
@@ -81,20 +82,21 @@ def share(both: Column, word_texts: Column, person_texts: Column, total: Column)
     return shared / own * (1 - F.pow(F.lit(ACCIDENT), both))
 
 
-def persons(found: DataFrame) -> DataFrame:
-    """p_text, value and person_texts: whom a text is about, and how many texts are about them.
+def persons(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(p_text, person, person_texts) and (value, v_person): whom each text is about, and their addresses.
 
-    Of the addresses in a text, the one that most texts have stands for its
-    person, so that texts with different addresses of one person count together
-    where they share one.
+    Addresses that occur in exactly the same texts are one person, since every
+    word says as much about one as about the other.  Such sets of texts are
+    told apart by their number and two sums of hashes.
     """
     held = found.select(F.col("text_key").alias("p_text"), F.explode("base").alias("s")).select(
         "p_text", F.lower("s.value").alias("value")).distinct()
-    known = held.groupBy(F.col("value").alias("k_value")).agg(F.count("*").alias("texts"))
-    about = (held.join(known, F.col("value") == F.col("k_value")).groupBy("p_text")
-             .agg(F.max(F.struct("texts", "value"))["value"].alias("value")))
-    sizes = about.groupBy(F.col("value").alias("k_value")).agg(F.count("*").alias("person_texts"))
-    return about.join(sizes, F.col("value") == F.col("k_value")).drop("k_value")
+    known = stored(held.groupBy("value").agg(
+        F.count("*").alias("person_texts"), F.bit_xor(F.xxhash64("p_text")).alias("mixed"),
+        F.sum(F.xxhash64("p_text", F.lit(1)).cast("decimal(20,0)")).alias("total"))
+        .select("value", "person_texts", F.struct("person_texts", "mixed", "total").alias("person")), "persons")
+    about = held.join(known, "value").select("p_text", "person", "person_texts").distinct()
+    return about, known.select("value", F.col("person").alias("v_person"))
 
 
 def disclosure(docs: DataFrame, scanned: DataFrame, least: float = GENERALISE) -> DataFrame:
@@ -102,23 +104,29 @@ def disclosure(docs: DataFrame, scanned: DataFrame, least: float = GENERALISE) -
 
     It counts the different texts that have the word, are about the person, and
     both; copies of a text count once.  A word and a person share at most as
-    many texts as the rarer of them has.  Pairs that would stay below ``least``
-    even then are left out before they are counted.  Each text is about one
-    person, so the work grows with the words, however many addresses a text has.
+    many texts as the rarer of them has.  Words, persons and pairs that would
+    stay below ``least`` even then are left out before they are paired or counted,
+    so the many words and addresses of one text only are never paired.
     """
     different = docs.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")).dropDuplicates(["text_key"])
     texts = different.select(F.explode(words(F.col("text"))).alias("w_word")).groupBy("w_word").agg(
         F.count("*").alias("word_texts"))
     total = F.lit(float(max(scanned.select("text_key").distinct().count(), 2)))
     found = scanned.where("text is not null")
+
+    def may_tell(shared_texts: str) -> Column:
+        return 1 - F.pow(F.lit(ACCIDENT), F.col(shared_texts)) >= least
+
     beside = found.dropDuplicates(["text_key"]).select("text_key", F.explode(words(F.col("text"))).alias("word"))
-    beside = beside.join(texts, F.col("word") == F.col("w_word")).drop("w_word")
+    beside = beside.join(texts.where(may_tell("word_texts")), F.col("word") == F.col("w_word")).drop("w_word")
     most = share(F.least("word_texts", "person_texts"), F.col("word_texts"), F.col("person_texts"), total)
-    both = (beside.join(persons(found), (F.col("text_key") == F.col("p_text"))).where(most >= least)
-            .groupBy("value", "word", "person_texts", "word_texts").agg(F.count("*").alias("both")))
-    scored = both.select("value", "word", share(
+    about, addresses = persons(found)
+    both = (beside.join(about.where(may_tell("person_texts")), F.col("text_key") == F.col("p_text")).where(most >= least)
+            .groupBy("person", "word", "person_texts", "word_texts").agg(F.count("*").alias("both")))
+    scored = both.select("person", "word", share(
         F.col("both"), F.col("word_texts"), F.col("person_texts"), total).alias("disclosure"))
-    return stored(scored.where(F.col("disclosure") >= least), "words_with_private_data")
+    scored = scored.where(F.col("disclosure") >= least).join(addresses, F.col("person") == F.col("v_person"))
+    return stored(scored.select("value", "word", "disclosure"), "words_with_private_data")
 
 
 def find_private_data(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:

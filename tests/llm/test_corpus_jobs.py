@@ -219,6 +219,15 @@ def test_only_words_that_recur_with_a_person_are_marked(spark):
     assert linked_words(docs_of(spark, texts)) == {(i, "generalised", "Wanda") for i in range(3)}
 
 
+def test_every_address_of_a_text_counts(spark):
+    # made-up names and addresses: Wanda's texts also have an address that more texts have
+    texts = [f"Wanda {w} wz@example.org or office@example.org" for w in ("red", "blue", "green", "grey")]
+    texts += [f"write to office@example.org {i}" for i in range(30)] + [f"please call anyone at home {i}" for i in range(60)]
+    assert {(i, w) for i, _, w in linked_words(docs_of(spark, texts))} >= {(i, "Wanda") for i in range(4)}
+    telling = private_data.disclosure(docs_of(spark, texts), private_data.scan(docs_of(spark, texts)))
+    assert "wz@example.org" in {r["value"] for r in telling.where("word = 'wanda'").collect()}
+
+
 def test_addresses_of_one_person_count_together(spark):
     # made-up name, address and phone numbers
     texts = [f"Wanda {i} wz@example.org +1 555 010 000{i}" for i in range(2)] + ["Wanda called from +1 555 010 0001"]
