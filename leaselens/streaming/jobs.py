@@ -262,8 +262,9 @@ def active_devices_hourly_stream(spark: SparkSession, source: str, work_dir: str
               .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     _start(spark, writer).awaitTermination()
-    per_mac = changes.current().groupBy("window_start", "interface", "mac").agg(
-        F.sum("entries").alias("entries"))
+    # a key has one row per batch, so its latest count needs no join
+    latest = changes.rows().groupBy(*changes.key).agg(F.max_by("entries", "_batch").alias("entries"))
+    per_mac = latest.groupBy("window_start", "interface", "mac").agg(F.sum("entries").alias("entries"))
     return per_mac.groupBy("window_start", "interface").agg(
         F.count(F.when(not_blank(), 1)).alias("macs"), F.sum("entries").alias("entries"))
 

@@ -87,7 +87,8 @@ class ChangeLog:
         done = [p for b, p in _complete_batches(self.spark, self.root).items() if b < before]
         if not done:
             return self.spark.createDataFrame([], self.schema).withColumn("_batch", F.lit(0).cast("long"))
-        batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("long")
+        below = F.substring_index("_metadata.file_path", "/batch=", -1)
+        batch = F.substring_index(below, "/", 1).cast("long")
         return self.spark.read.schema(self.schema).parquet(*done).withColumn("_batch", batch)
 
     def current(self, before: int = 2 ** 62) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leaselens.operators import history, ingest, status
 from leaselens.sources.responses import read_system_responses
-from leaselens.sources.tables import read_table
+from leaselens.sources.tables import SCHEMAS, read_table
 from leaselens.streaming import jobs as streams
 from leaselens.streaming.replay import stage_as_stream
 
@@ -104,3 +105,14 @@ def test_response_stream_split_invariant(spark):
     assert results[0] == results[1]
     macs = [r[0] for r in results[0]]
     assert len(macs) == len({m.rstrip(" ").lower() for m in macs})
+
+
+def test_hourly_counts_are_read_without_a_join(spark, tmp_path):
+    """Of a count that several batches changed, the last one holds."""
+    one = spark.createDataFrame([(i, 1, 1, dt.datetime(2025, 1, 1, 9, i), "e", "10.0.0.1", f"m{i % 2}", "pc", None)
+                                 for i in range(6)], SCHEMAS["lease_log"])
+    for part in ("seq < 3", "seq >= 2"):  # seq 2 arrives twice
+        one.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        got = streams.active_devices_hourly_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state", f"{tmp_path}/cp")
+    assert [tuple(r) for r in got.collect()] == [(dt.datetime(2025, 1, 1, 9), "e", 2, 6)]
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
