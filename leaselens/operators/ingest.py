@@ -118,6 +118,22 @@ def split_classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return leases, rejects
 
 
+def newest_and_rejected(rows: DataFrame) -> DataFrame:
+    """Of ``classified_rows``, every reject and the newest lease per MAC.
+
+    Much less to keep than all entries when both are used: the window drops the
+    others in the task that read them.  Each reject gets a number, and so a
+    window partition, of its own.
+    """
+    w = Window.partitionBy("mac", "_reject").orderBy(F.col("lease_time").desc(), F.col("seq").asc())
+    return (
+        rows.withColumn("_reject", F.when(F.col("rejected"), F.monotonically_increasing_id()))
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .drop("_reject", "_rn")
+    )
+
+
 def newest_lease_per_mac(leases: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One lease per MAC (and value of the columns ``within``): greatest lease time, then lowest seq.
 

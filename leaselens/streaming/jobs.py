@@ -167,7 +167,7 @@ def merge_leases_stream(spark: SparkSession, source: str, devices: DataFrame,
     base = max_key((devices, "uid"), (members, "device_uid"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = ingest.classified_rows(df).persist()
+        rows = ingest.newest_and_rejected(ingest.classified_rows(df)).persist()
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(
@@ -220,7 +220,7 @@ def sync_responses_stream(spark: SparkSession, source: str, devices: DataFrame,
         parsed = parse_lease_responses(df)
         parsed.where(F.col("fault").isNotNull()).select("response_id", "fault").write.parquet(
             f"{work_dir}/quarantine/responses/batch={batch_id}/{_attempt()}")
-        rows = ingest.classified_rows(response_leases(df)).persist()
+        rows = ingest.newest_and_rejected(ingest.classified_rows(response_leases(df))).persist()
         leases, rejects = ingest.split_classified(rows)
         rejects.write.parquet(f"{work_dir}/quarantine/entries/batch={batch_id}/{_attempt()}")
         newest = newest_state.write(

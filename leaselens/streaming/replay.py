@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A range often lies in a few files of an ordered table.  Written as files of this
+# size, it is read by all cores instead of one task per file.
+ROWS_PER_FILE = 200_000
+
 
 def replay_ranges(df: DataFrame, order_col: str, out_dir: str, run, parts: int = 4):
     """Append one arrival range at a time and let ``run()`` process it before the next.
@@ -26,7 +30,7 @@ def replay_ranges(df: DataFrame, order_col: str, out_dir: str, run, parts: int =
     width, out = (hi - lo) // parts + 1, None
     for start in range(lo, hi + 1, width):
         part = df.where((F.col(order_col) >= start) & (F.col(order_col) < start + width))
-        part.write.mode("append").parquet(out_dir)
+        part.write.option("maxRecordsPerFile", ROWS_PER_FILE).mode("append").parquet(out_dir)
         out = run()
     return out
 

@@ -12,6 +12,7 @@ from leaselens.operators import history, ingest, status
 from leaselens.sources.responses import read_system_responses
 from leaselens.sources.tables import SCHEMAS, read_table
 from leaselens.streaming import jobs as streams
+from leaselens.streaming import replay
 from leaselens.streaming.replay import stage_as_stream
 
 from conftest import canon, rows_of, tables_dir
@@ -116,3 +117,22 @@ def test_hourly_counts_are_read_without_a_join(spark, tmp_path):
         got = streams.active_devices_hourly_stream(spark, f"{tmp_path}/in", f"{tmp_path}/state", f"{tmp_path}/cp")
     assert [tuple(r) for r in got.collect()] == [(dt.datetime(2025, 1, 1, 9), "e", 2, 6)]
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_replayed_range_is_dealt_over_files(spark, tmp_path, monkeypatch):
+    """A range that lies in one file of the table is written as several, so several tasks read it."""
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    replay.replay_ranges(spark.range(100).coalesce(1), "id", f"{tmp_path}/out", lambda: None, parts=2)
+    files = spark.read.parquet(f"{tmp_path}/out").groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in files] == [10] * 10
+
+
+def test_a_batch_keeps_its_rejects_and_one_lease_per_mac(spark):
+    when = "Wed Jan  1 09:0{}:00 2025"
+    made_up = [(1, "10.0.0.1", "m1", 1), (2, "10.0.0.2", "m1", 2), (3, "10.0.0.3", "m1", 2), (4, "10.0.0.4", "m2", 0),
+               (5, "none", "m1", 3), (5, "none", "m1", 3), (6, None, None, 3)]
+    log = spark.createDataFrame([(seq, 1, 1, dt.datetime(2025, 1, 1), "e", ip, mac, "pc", when.format(minute))
+                                 for seq, ip, mac, minute in made_up], SCHEMAS["lease_log"])
+    leases, rejects = ingest.split_classified(ingest.newest_and_rejected(ingest.classified_rows(log)))
+    assert sorted(r["seq"] for r in leases.collect()) == [2, 4]
+    assert sorted(r["seq"] for r in rejects.collect()) == [5, 5, 6]
